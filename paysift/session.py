@@ -93,3 +93,23 @@ def workspace(spark: SparkSession) -> str:
 def scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the workspace for one run of a job."""
     return os.path.join(workspace(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_CONF = "spark.paysift.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Operators that run Python on executors (``mapInPandas``) call this first.
+    If the package is already installed on the executors it is harmless.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="paysift-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "paysift"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
