@@ -26,9 +26,20 @@ def values_at_ranks(df: DataFrame, column: str, ranks: list[int], *, bins: int =
 
     Ranks outside [0, n) are left out of the result.
     """
+    return values_at_ranks_with_count(df, column, ranks, bins=bins, max_collect=max_collect)[0]
+
+
+def values_at_ranks_with_count(df: DataFrame, column: str, ranks, *, bins: int = 4096,
+                               max_collect: int = 50_000) -> tuple[dict[int, float], int]:
+    """As :func:`values_at_ranks`, also returning the number of non-null values.
+
+    `ranks` may be a function of that number, so one pass gives both.
+    """
     v = df.select(F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v"))
     n, lo, hi = v.agg(F.count("*"), F.min("v"), F.max("v")).first()
+    if callable(ranks):
+        ranks = ranks(n)
     out: dict[int, float] = {}
     wanted = sorted({r for r in ranks if 0 <= r < n})
     for r in wanted:
@@ -37,7 +48,7 @@ def values_at_ranks(df: DataFrame, column: str, ranks: list[int], *, bins: int =
         # group ranks that the same search can settle: everything up to r + 1
         group = [x for x in wanted if r <= x <= r + 1 and x not in out]
         out.update(_search(v, group, lo, hi, 0, n, bins, max_collect))
-    return out
+    return out, n
 
 
 def _search(v: DataFrame, ranks: list[int], lo: float, hi: float, below: int, inside: int,
@@ -91,13 +102,15 @@ def exact_percentile(df: DataFrame, column: str, q: float, **kw) -> float | None
     With n values sorted ascending, pos = q (n - 1), i = floor(pos), f = pos - i:
     result = a[i] + f (a[i + 1] - a[i]).
     """
-    n = df.where(F.col(column).isNotNull() & ~F.isnan(F.col(column).cast("double"))).count()
+    def wanted(n: int) -> list[int]:
+        i = int(math.floor(q * (n - 1))) if n else 0
+        return [i, min(i + 1, n - 1)]
+
+    vals, n = values_at_ranks_with_count(df, column, wanted, **kw)
     if n == 0:
         return None
     pos = q * (n - 1)
     i = int(math.floor(pos))
     f = pos - i
-    j = min(i + 1, n - 1)
-    vals = values_at_ranks(df, column, [i, j], **kw)
-    a, b = vals[i], vals[j]
+    a, b = vals[i], vals[min(i + 1, n - 1)]
     return a + f * (b - a) if f > 0 else a

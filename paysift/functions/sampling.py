@@ -13,24 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import hash_uniform
-from paysift.functions.quantiles import values_at_ranks
+from paysift.functions.quantiles import values_at_ranks_with_count
+
+
+def _cutoff(d: DataFrame, key: str, size: int):
+    """(hash cut-off, keys tied at it to keep, eligible count) for the `size` smallest hashes."""
+    vals, n = values_at_ranks_with_count(d, "_u", lambda n: [min(size, n) - 1])
+    if size <= 0 or n == 0 or size >= n:
+        return None, [], n
+    cut = vals[size - 1]
+    below, tied = d.agg(F.count_if(F.col("_u") < cut), F.count_if(F.col("_u") == cut)).first()
+    need = size - below
+    keys = [] if need == tied else [r[0] for r in d.where(F.col("_u") == cut).select(key)
+                                    .orderBy(key).limit(need).collect()]
+    return cut, (None if need == tied else keys), n
+
+
+def _keep(cut, keys, key: str) -> F.Column:
+    if keys is None:
+        return F.col("_u") <= cut
+    return (F.col("_u") < cut) | ((F.col("_u") == cut) & F.col(key).isin(keys))
 
 
 def exact_hash_sample(df: DataFrame, key: str, size: int, *, seed: int = 42,
                       purpose: str = "sample", n: int | None = None) -> DataFrame:
     """`size` rows drawn uniformly without replacement (all rows if there are fewer)."""
-    d = df.withColumn("_u", hash_uniform(key, purpose, seed))
-    n = d.count() if n is None else n
-    if size >= n:
-        return df
     if size <= 0:
         return df.limit(0)
-    cut = values_at_ranks(d, "_u", [size - 1])[size - 1]
-    below = d.where(F.col("_u") < cut).count()
-    need = size - below
-    tied = [r[0] for r in d.where(F.col("_u") == cut).select(key).orderBy(key).limit(need).collect()]
-    keep = (F.col("_u") < cut) | ((F.col("_u") == cut) & F.col(key).isin(tied))
-    return d.where(keep).drop("_u")
+    d = df.withColumn("_u", hash_uniform(key, purpose, seed))
+    cut, keys, total = _cutoff(d, key, size)
+    if cut is None:
+        return df
+    return d.where(_keep(cut, keys, key)).drop("_u")
 
 
 def hash_rank_flags(df: DataFrame, key: str, size: int, *, seed: int, purpose: str,
@@ -39,14 +53,9 @@ def hash_rank_flags(df: DataFrame, key: str, size: int, *, seed: int, purpose: s
     those with the smallest hash among the eligible ones."""
     elig = F.lit(True) if eligible is None else eligible
     d = df.withColumn("_u", F.when(elig, hash_uniform(key, purpose, seed)))
-    n = d.where(F.col("_u").isNotNull()).count()
-    if size <= 0 or n == 0:
+    if size <= 0:
         return d.withColumn(out, F.lit(False)).drop("_u")
-    if size >= n:
+    cut, keys, total = _cutoff(d, key, size)
+    if cut is None:
         return d.withColumn(out, F.col("_u").isNotNull()).drop("_u")
-    cut = values_at_ranks(d, "_u", [size - 1])[size - 1]
-    below = d.where(F.col("_u") < cut).count()
-    need = size - below
-    tied = [r[0] for r in d.where(F.col("_u") == cut).select(key).orderBy(key).limit(need).collect()]
-    flag = (F.col("_u") < cut) | ((F.col("_u") == cut) & F.col(key).isin(tied))
-    return d.withColumn(out, F.coalesce(flag, F.lit(False))).drop("_u")
+    return d.withColumn(out, F.coalesce(_keep(cut, keys, key), F.lit(False))).drop("_u")
