@@ -133,3 +133,51 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
                     (F.col("input_rows") - F.col("after_dedup")).alias("dropped_repeated_ids"),
                     (F.col("after_dedup") - F.col("after_amount")).alias("dropped_non_positive_amounts"),
                     F.col("after_amount").alias("output_rows")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, view `payments`)
+
+# Unicode white space for stripping: POSIX space plus the other White_Space code points.
+WHITESPACE_CLASS_SQL = (r"[[:space:]\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+                        r"\x{205F}\x{3000}]")
+
+_ORDER = ", ".join(f"{c} NULLS FIRST" for c in RAW_COLUMNS[1:])
+
+DEDUP_TRANSACTIONS_SQL = f"""
+SELECT {", ".join(RAW_COLUMNS)} FROM payments
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {_ORDER}) = 1"""
+
+CLEANED_CTE_SQL = f"""
+dedup AS ({DEDUP_TRANSACTIONS_SQL}),
+kept AS (SELECT * FROM dedup WHERE amount > 0),
+device_mode AS (SELECT device_os AS m FROM kept WHERE device_os IS NOT NULL
+                GROUP BY device_os ORDER BY count(*) DESC, device_os LIMIT 1),
+cleaned AS (
+  SELECT transaction_id, timestamp,
+    lower(regexp_replace(sender_upi_id, '^{WHITESPACE_CLASS_SQL}+|{WHITESPACE_CLASS_SQL}+$', '', 'g'))
+      AS sender_upi_id,
+    lower(regexp_replace(receiver_upi_id, '^{WHITESPACE_CLASS_SQL}+|{WHITESPACE_CLASS_SQL}+$', '', 'g'))
+      AS receiver_upi_id,
+    sender_bank, receiver_bank, amount, transaction_type,
+    CASE WHEN merchant_category IS NULL AND transaction_type IS DISTINCT FROM 'P2P' THEN 'Unknown'
+         ELSE merchant_category END AS merchant_category,
+    status, coalesce(device_os, (SELECT m FROM device_mode)) AS device_os,
+    regexp_replace(coalesce(city, 'Unknown'), '^{WHITESPACE_CLASS_SQL}+|{WHITESPACE_CLASS_SQL}+$', '', 'g')
+      AS city,
+    CAST(coalesce(is_fraud, 0) AS INTEGER) AS is_fraud, fraud_type
+  FROM kept)"""
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {CLEANED_CTE_SQL}\nSELECT * FROM cleaned"
+
+QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    ["SELECT 'rows' AS metric, NULL AS column_name, CAST(count(*) AS DOUBLE) AS value FROM payments",
+     "SELECT 'duplicate_ids', NULL, CAST(count(*) - count(DISTINCT transaction_id) AS DOUBLE) FROM payments"]
+    + [f"SELECT * FROM (SELECT 'null_count', '{c}', CAST(count_if({c} IS NULL) AS DOUBLE) AS v FROM payments)"
+       f" WHERE v > 0" for c in RAW_COLUMNS]
+    + [f"SELECT * FROM (SELECT 'null_pct', '{c}', "
+       f"sign(x) * floor(abs(x) * 100 + 0.5) / 100 AS v FROM (SELECT 100.0 * count_if({c} IS NULL) / count(*)"
+       f" AS x, count_if({c} IS NULL) AS k FROM payments) WHERE k > 0)" for c in RAW_COLUMNS]
+    + ["SELECT 'negative_amounts', NULL, CAST(count_if(amount < 0) AS DOUBLE) FROM payments",
+       "SELECT 'zero_amounts', NULL, CAST(count_if(amount = 0) AS DOUBLE) FROM payments",
+       "SELECT 'amount_min', NULL, min(amount) FROM payments",
+       "SELECT 'amount_max', NULL, max(amount) FROM payments"])

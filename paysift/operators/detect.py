@@ -138,3 +138,38 @@ def risk_scorecard(processed: DataFrame) -> DataFrame:
     return d.select("transaction_id", score.alias("risk_score"),
                     F.when(score >= 60, "HIGH").when(score >= 30, "MEDIUM").otherwise("LOW").alias("risk_level"),
                     reasons.alias("reasons"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, view `payments`)
+
+def _with_processed(body: str) -> str:
+    from paysift.operators.features import PROCESSED_CTE_SQL
+    return f"WITH {PROCESSED_CTE_SQL}\n{body}"
+
+
+ZSCORE_FLAGS_SQL = _with_processed("""
+SELECT transaction_id, CASE WHEN abs(amount_zscore) > 3 THEN 1 ELSE 0 END AS zscore_flag FROM processed""")
+
+_RULES_SQL = [
+    ("rapid_fire", "txn_velocity > 10"),
+    ("structuring", "amount BETWEEN 9000 AND 9999"),
+    ("odd_hours", "is_night = 1 AND amount > 5000"),
+    ("high_zscore", "abs(amount_zscore) > 4"),
+    ("velocity", "time_since_last > 0 AND time_since_last < 30"),
+]
+
+RULE_FLAGS_SQL = _with_processed(
+    "SELECT transaction_id, CASE WHEN " + " OR ".join(f"({c})" for _, c in _RULES_SQL)
+    + " THEN 1 ELSE 0 END AS rule_flag, "
+    + " || ".join(f"CASE WHEN {c} THEN '{n},' ELSE '' END" for n, c in _RULES_SQL)
+    + " AS rules_triggered FROM processed")
+
+RISK_SCORECARD_SCORE_SQL = _with_processed("""
+SELECT transaction_id, CAST(least(100,
+    CASE WHEN is_night = 1 THEN 25 ELSE 0 END + CASE WHEN amount BETWEEN 9000 AND 10000 THEN 20 ELSE 0 END
+  + CASE WHEN txn_velocity >= 5 THEN 20 ELSE 0 END + CASE WHEN txn_velocity >= 10 THEN 15 ELSE 0 END
+  + CASE WHEN abs(gz) > 3 THEN 20 ELSE 0 END + CASE WHEN amount > 50000 THEN 15 ELSE 0 END
+  + CASE WHEN is_night = 1 AND amount > 10000 THEN 15 ELSE 0 END
+  + CASE WHEN is_night = 1 AND txn_velocity >= 5 THEN 15 ELSE 0 END) AS INTEGER) AS risk_score
+FROM (SELECT *, CASE WHEN s.sd = 0 OR s.sd IS NULL THEN 0 ELSE (amount - s.mu) / s.sd END AS gz
+      FROM processed, (SELECT avg(amount) AS mu, stddev_samp(amount) AS sd FROM processed) s)""")

@@ -138,3 +138,59 @@ def add_features(cleaned: DataFrame, high_value_cutoff: float | None = None) ->
                                                 else high_value_threshold(cleaned)))
            .transform(first_digit))
     return out.select(*PROCESSED_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, view `payments`)
+
+def _processed_cte() -> str:
+    from paysift.operators.cleaning import CLEANED_CTE_SQL
+    return CLEANED_CTE_SQL + """,
+feat AS (
+  SELECT *, hour(timestamp) AS hour, isodow(timestamp) - 1 AS day_of_week, dayname(timestamp) AS day_name,
+    month(timestamp) AS month, CAST(timestamp AS DATE) AS date,
+    CASE WHEN isodow(timestamp) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+    CASE WHEN hour(timestamp) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_night,
+    ln(1 + amount) AS amount_log,
+    coalesce((epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (
+        PARTITION BY sender_upi_id ORDER BY timestamp, transaction_id))) / 1e6, -1.0) AS time_since_last,
+    count(*) OVER (PARTITION BY sender_upi_id, CAST(timestamp AS DATE), hour(timestamp)) AS txn_velocity,
+    avg(amount) OVER (PARTITION BY sender_upi_id) AS user_avg_amount,
+    CASE WHEN count(*) OVER (PARTITION BY sender_upi_id) = 1 THEN 1.0
+         ELSE stddev_samp(amount) OVER (PARTITION BY sender_upi_id) END AS user_std_amount,
+    CASE WHEN amount > (SELECT quantile_cont(amount, 0.95) FROM cleaned) THEN 1 ELSE 0 END AS is_high_value,
+    CASE WHEN amount >= 1 THEN CAST(substr(CAST(CAST(floor(amount) AS BIGINT) AS VARCHAR), 1, 1) AS INTEGER)
+         ELSE 0 END AS first_digit
+  FROM cleaned),
+processed AS (
+  SELECT transaction_id, timestamp, sender_upi_id, receiver_upi_id, sender_bank, receiver_bank, amount,
+    transaction_type, merchant_category, status, device_os, city, is_fraud, fraud_type, hour, day_of_week,
+    day_name, month, date, is_weekend, is_night, amount_log, time_since_last, txn_velocity, user_avg_amount,
+    user_std_amount,
+    CASE WHEN user_std_amount = 0 OR user_std_amount IS NULL THEN 0.0
+         ELSE (amount - user_avg_amount) / user_std_amount END AS amount_zscore,
+    is_high_value, first_digit
+  FROM feat)"""
+
+
+# The processed stage as CTEs ending in `processed`; reports build on it.
+PROCESSED_CTE_SQL = _processed_cte()
+
+PREPARE_TRANSACTIONS_SQL = f"WITH {PROCESSED_CTE_SQL}\nSELECT * FROM processed"
+
+CALENDAR_FEATURES_SQL = f"""WITH {PROCESSED_CTE_SQL}
+SELECT transaction_id, hour, day_of_week, day_name, month, date, is_weekend, is_night FROM processed"""
+
+AMOUNT_FEATURES_SQL = f"WITH {PROCESSED_CTE_SQL}\nSELECT transaction_id, amount_log, first_digit FROM processed"
+
+TIME_SINCE_LAST_SQL = f"WITH {PROCESSED_CTE_SQL}\nSELECT transaction_id, time_since_last FROM processed"
+
+HOURLY_VELOCITY_SQL = f"WITH {PROCESSED_CTE_SQL}\nSELECT transaction_id, txn_velocity FROM processed"
+
+AMOUNT_ZSCORE_SQL = f"WITH {PROCESSED_CTE_SQL}\nSELECT transaction_id, amount_zscore FROM processed"
+
+HIGH_VALUE_FLAG_SQL = f"WITH {PROCESSED_CTE_SQL}\nSELECT transaction_id, is_high_value FROM processed"
+
+SENDER_AMOUNT_PROFILE_SQL = f"""WITH {PROCESSED_CTE_SQL}
+SELECT sender_upi_id, count(*) AS txn_count, avg(amount) AS user_avg_amount,
+       CASE WHEN count(*) = 1 THEN 1.0 ELSE stddev_samp(amount) END AS user_std_amount
+FROM processed GROUP BY 1"""

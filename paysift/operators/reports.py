@@ -302,3 +302,138 @@ def annual_fraud_series(annual: DataFrame, processed: DataFrame) -> DataFrame:
     return (annual.select("fiscal_year", "total_fraud_cases", "total_fraud_amount_crores")
             .crossJoin(F.broadcast(pct))
             .orderBy("fiscal_year"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over views `payments`, `market_monthly` and `annual_fraud`; `processed` is the processed stage.
+
+def _with_processed(body: str) -> str:
+    from paysift.operators.features import PROCESSED_CTE_SQL
+    return f"WITH {PROCESSED_CTE_SQL}\n{body}"
+
+
+def _r(x: str, places: int = 2) -> str:
+    scale = 10 ** places
+    return f"(sign({x}) * floor(abs({x}) * {scale} + 0.5) / {scale})"
+
+
+DATASET_SUMMARY_SQL = f"""
+SELECT count(*) AS total_transactions, sum(is_fraud) AS total_fraud,
+       {_r('100.0 * sum(is_fraud) / count(*)')} AS fraud_rate, min(timestamp) AS first_txn,
+       max(timestamp) AS last_txn, count(DISTINCT sender_upi_id) AS unique_senders,
+       count(DISTINCT receiver_upi_id) AS unique_receivers, {_r('avg(amount)')} AS avg_amount,
+       {_r('median(amount)')} AS median_amount, {_r('sum(amount)')} AS total_value
+FROM payments"""
+
+EXECUTIVE_SUMMARY_SQL = _with_processed("""
+SELECT count(*) AS total_transactions, sum(amount) AS total_value, avg(amount) AS avg_amount,
+       median(amount) AS median_amount, count_if(is_fraud = 1) AS fraud_count,
+       100.0 * count_if(is_fraud = 1) / count(*) AS fraud_rate_pct,
+       sum(CASE WHEN is_fraud = 1 THEN amount END) AS fraud_value, count(DISTINCT sender_upi_id) AS unique_senders,
+       CAST(min(timestamp) AS DATE) AS first_date, CAST(max(timestamp) AS DATE) AS last_date
+FROM processed""")
+
+FRAUD_LISTING_SQL = _with_processed("""
+SELECT transaction_id, timestamp, sender_upi_id, amount, fraud_type, city, transaction_type
+FROM processed WHERE is_fraud = 1 ORDER BY amount DESC, transaction_id LIMIT 500""")
+
+BANK_PERFORMANCE_SQL = _with_processed(f"""
+SELECT sender_bank, count(*) AS total_txns, {_r('sum(amount)', 4)} AS total_value,
+       {_r('avg(amount)', 4)} AS avg_amount, count_if(is_fraud = 1) AS fraud_count,
+       count_if(status = 'FAILED') AS fail_count, {_r('count_if(is_fraud = 1) / count(*)', 4)} AS fraud_rate,
+       {_r("count_if(status = 'FAILED') / count(*)", 4)} AS fail_rate
+FROM processed WHERE sender_bank IS NOT NULL GROUP BY 1 ORDER BY total_txns DESC, sender_bank""")
+
+OVERVIEW_KPIS_SQL = _with_processed("""
+SELECT count(*) AS total_transactions, sum(amount) / 1e7 AS total_value_crore,
+       100.0 * count_if(is_fraud = 1) / count(*) AS fraud_pct, avg(amount) AS avg_amount,
+       coalesce(sum(CASE WHEN is_fraud = 1 THEN amount END), 0) / 1e5 AS fraud_value_lakh
+FROM processed""")
+
+DAILY_TREND_SQL = _with_processed("""
+SELECT CAST(timestamp AS DATE) AS date, count(*) AS txn_count, sum(amount) AS total_value
+FROM processed GROUP BY 1 ORDER BY 1""")
+
+TRANSACTION_MIX_SQL = _with_processed("""
+SELECT transaction_type, count(*) AS txn_count, count(*) / (SELECT count(*) FROM processed) AS share
+FROM processed GROUP BY 1 ORDER BY txn_count DESC, transaction_type NULLS FIRST""")
+
+WEEKDAY_HOUR_HEATMAP_SQL = _with_processed(
+    "SELECT isodow(timestamp) - 1 AS day_of_week, dayname(timestamp) AS day_name, "
+    + ", ".join(f"count_if(hour(timestamp) = {h}) AS hour_{h}" for h in range(24))
+    + " FROM processed GROUP BY 1, 2 ORDER BY 1")
+
+FRAUD_PATTERN_COUNTS_SQL = _with_processed("""
+SELECT fraud_type, array_to_string(list_transform(string_split(fraud_type, '_'),
+         lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ') AS pattern, count(*) AS count
+FROM processed WHERE is_fraud = 1 AND fraud_type IS NOT NULL GROUP BY 1 ORDER BY count DESC, fraud_type""")
+
+HOURLY_FRAUD_RATE_SQL = _with_processed("""
+SELECT hour(timestamp) AS hour, count(*) AS txn_count, count_if(is_fraud = 1) AS fraud_count,
+       100.0 * count_if(is_fraud = 1) / count(*) AS fraud_pct
+FROM processed GROUP BY 1 ORDER BY 1""")
+
+TOP_SUSPICIOUS_ACCOUNTS_SQL = _with_processed("""
+SELECT sender_upi_id, count(*) AS fraud_count, sum(amount) AS fraud_total, avg(amount) AS fraud_avg
+FROM processed WHERE is_fraud = 1 GROUP BY 1 ORDER BY fraud_count DESC, sender_upi_id NULLS FIRST LIMIT 15""")
+
+BANK_MARKET_SHARE_SQL = _with_processed("""
+SELECT sender_bank, count(*) AS txn_count FROM processed WHERE sender_bank IS NOT NULL
+GROUP BY 1 ORDER BY txn_count DESC, sender_bank LIMIT 10""")
+
+BANK_FRAUD_RATE_SQL = _with_processed(f"""
+SELECT sender_bank, {_r('100.0 * sum(is_fraud) / nullif(count(status), 0)')} AS fraud_pct
+FROM processed WHERE sender_bank IS NOT NULL GROUP BY 1 ORDER BY fraud_pct NULLS LAST, sender_bank""")
+
+CITY_SUMMARY_SQL = _with_processed(f"""
+SELECT city, count(*) AS txn_count, sum(amount) AS total_value, count_if(is_fraud = 1) AS fraud_count,
+       {_r('100.0 * count_if(is_fraud = 1) / count(*)')} AS fraud_pct
+FROM processed WHERE city <> 'Unknown' GROUP BY 1 ORDER BY txn_count DESC, city""")
+
+AMOUNT_PERCENTILE_RANK_SQL = _with_processed("""
+SELECT c.candidate, 100.0 * (SELECT count_if(amount < c.candidate) FROM processed) / (SELECT count(*) FROM processed)
+         AS pct_below,
+       (SELECT avg(amount) FROM processed) AS overall_avg,
+       (SELECT avg(CASE WHEN is_fraud = 1 THEN amount END) FROM processed) AS fraud_avg
+FROM (VALUES (500.0), (5000.0), (9500.0), (50000.0)) AS c(candidate) ORDER BY 1""")
+
+AMOUNT_HISTOGRAM_SQL = _with_processed("""
+SELECT is_fraud, bin, (bin - 1) * 1000.0 AS bin_start, count(*) AS count FROM (
+  SELECT is_fraud, CAST(least(floor(least(greatest(amount, 0), 50000) / 1000) + 1, 50) AS INTEGER) AS bin
+  FROM processed WHERE is_fraud IS NOT NULL AND amount IS NOT NULL)
+GROUP BY 1, 2 ORDER BY 1, 2""")
+
+SLICE_SUMMARY_SQL = _with_processed("""
+SELECT count(*) AS txn_count, count_if(is_fraud = 1) AS fraud_count,
+       100.0 * count_if(is_fraud = 1) / nullif(count(*), 0) AS fraud_pct FROM processed""")
+
+FACET_VALUES_SQL = _with_processed("""
+SELECT p.city, p.sender_bank, r.first_date, r.last_date
+FROM (SELECT DISTINCT city, sender_bank FROM processed WHERE city IS NOT NULL AND sender_bank IS NOT NULL) p,
+     (SELECT CAST(min(timestamp) AS DATE) AS first_date, CAST(max(timestamp) AS DATE) AS last_date
+      FROM processed) r
+ORDER BY p.city, p.sender_bank""")
+
+SEARCH_TRANSACTIONS_SQL = _with_processed("""
+SELECT transaction_id, timestamp, sender_upi_id, receiver_upi_id, amount, transaction_type, merchant_category,
+       status, city, is_fraud, fraud_type, (SELECT count(*) FROM processed) AS match_count
+FROM processed ORDER BY sender_upi_id, timestamp, transaction_id LIMIT 500""")
+
+LOOKUP_TRANSACTIONS_SQL = _with_processed("""
+SELECT * FROM processed WHERE transaction_id IN (SELECT transaction_id FROM payments)""")
+
+MARKET_MONTHLY_SERIES_SQL = """
+SELECT month || ' ' || CAST(year AS VARCHAR) AS label, year, month_num, volume_millions, value_crores
+FROM market_monthly ORDER BY year, month_num"""
+
+MARKET_KPIS_SQL = """
+SELECT max(volume_millions) AS peak_volume,
+       (SELECT month || ' ' || CAST(year AS VARCHAR) FROM market_monthly
+        ORDER BY volume_millions DESC, year, month_num LIMIT 1) AS peak_month,
+       max(value_crores) AS peak_value, avg(CASE WHEN year = 2024 THEN avg_ticket_size_rs END) AS avg_ticket_2024
+FROM market_monthly"""
+
+ANNUAL_FRAUD_SERIES_SQL = _with_processed(f"""
+SELECT fiscal_year, total_fraud_cases, total_fraud_amount_crores,
+       (SELECT {_r('100.0 * count_if(is_fraud = 1) / count(*)')} FROM processed) AS dataset_fraud_pct
+FROM annual_fraud ORDER BY fiscal_year""")
