@@ -30,9 +30,21 @@ def round_half_away(c: str | Column, places: int) -> Column:
     return (F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
 
 
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITESPACE = "".join(chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+                                              *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+                                              0x3000])
+
+
 def ustrip(c: str | Column) -> Column:
-    """Strip leading and trailing Unicode white space (tabs, no-break spaces)."""
-    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+    """Strip leading and trailing Unicode white space (tabs, no-break spaces).
+
+    A character-set trim, not a regular expression, so it stays cheap in the
+    generated code.
+    """
+    return F.trim(col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def hash_uniform(key: str | Column, purpose: str, seed: int = 42) -> Column:

@@ -53,17 +53,21 @@ def quality_profile(raw: DataFrame) -> DataFrame:
             .select("m.metric", "m.column_name", "m.value"))
 
 
-def dedup_transactions(raw: DataFrame, id_col: str = "transaction_id") -> DataFrame:
+def dedup_transactions(raw: DataFrame, id_col: str = "transaction_id",
+                       partitions: int | None = None) -> DataFrame:
     """One row per transaction ID: the earliest, ties broken by the other columns.
 
     Implemented as ``groupBy(id).agg(min(struct(timestamp, ...)))``: struct
     ordering is field by field with nulls first, exactly the tie-break we
-    want, and the aggregate combines map-side, so a hot ID or many exact
-    repeats collapse before the shuffle instead of sorting a whole partition.
+    want.  Repeated IDs are rare, so rows are hash-partitioned by ID first
+    (the one shuffle of the step) and the aggregate runs with full
+    parallelism however few splits the input file has; a hot ID still
+    collapses inside its task without a window over the partition.
     """
     order = [c for c in raw.columns if c != id_col]
     packed = F.min(F.struct(*[F.col(c) for c in order])).alias("_r")
-    return (raw.groupBy(id_col).agg(packed)
+    n = partitions or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (raw.repartition(n, id_col).groupBy(id_col).agg(packed)
             .select(id_col, *[F.col(f"_r.{c}").alias(c) for c in order])
             .select(*raw.columns))
 
@@ -81,11 +85,19 @@ def fill_merchant_category(df: DataFrame) -> DataFrame:
                          .otherwise(F.col("merchant_category")))
 
 
-def impute_mode(df: DataFrame, column: str = "device_os") -> DataFrame:
+def mode_value(df: DataFrame, column: str = "device_os"):
+    """The most frequent non-null value of a column (the smallest on ties)."""
+    return df.agg(F.mode(column, deterministic=True)).first()[0]
+
+
+def impute_mode(df: DataFrame, column: str = "device_os", value=None) -> DataFrame:
     """Null values become the most frequent non-null value (the smallest on ties).
 
-    The mode is one row, joined back as a broadcast scalar.
+    With `value` given (computed once by the caller) this is a plain map;
+    otherwise the mode is one row, joined back as a broadcast scalar.
     """
+    if value is not None:
+        return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
     m = df.agg(F.mode(column, deterministic=True).alias("_mode"))
     return (df.crossJoin(F.broadcast(m))
             .withColumn(column, F.coalesce(F.col(column), F.col("_mode")))
@@ -109,18 +121,25 @@ def normalize_strings(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Dedup, positive amounts, fill categories, impute device, defaults, normalise."""
-    return (raw.select(*RAW_COLUMNS)
-            .transform(dedup_transactions)
-            .transform(positive_amounts)
-            .transform(fill_merchant_category)
-            .transform(impute_mode)
+def kept_transactions(raw: DataFrame) -> DataFrame:
+    """Steps 1 and 2 of cleaning: one row per ID, then positive amounts only."""
+    return raw.select(*RAW_COLUMNS).transform(dedup_transactions).transform(positive_amounts)
+
+
+def finish_cleaning(kept: DataFrame, device_mode=None) -> DataFrame:
+    """Steps 3 to 6 of cleaning over the kept rows (all row-local maps once the mode is known)."""
+    return (kept.transform(fill_merchant_category)
+            .transform(lambda d: impute_mode(d, "device_os", device_mode))
             .transform(fill_defaults)
             .transform(normalize_strings)
             .select(*RAW_COLUMNS))
 
 
+def clean_transactions(raw: DataFrame) -> DataFrame:
+    """Dedup, positive amounts, fill categories, impute device, defaults, normalise."""
+    return finish_cleaning(kept_transactions(raw))
+
+
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Rows dropped by deduplication and by the positive-amount filter, in one pass
     over the deduplicated rows."""

@@ -26,6 +26,8 @@ from paysift.functions.quantiles import exact_percentile
 
 SENDER = "sender_upi_id"
 _BUCKET = [SENDER, "_date", "_hour"]
+# English day names, Monday first, indexed by weekday().
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
 def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -34,7 +36,7 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumns({
         "hour": F.hour(t),
         "day_of_week": F.weekday(t),
-        "day_name": F.date_format(t, "EEEE"),
+        "day_name": F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.weekday(t) + 1),
         "month": F.month(t),
         "date": F.to_date(t),
     }).withColumns({

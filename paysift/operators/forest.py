@@ -124,7 +124,11 @@ def _dense_forest(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def isolation_scores(df: DataFrame, forest: DataFrame | None, *, id_col: str = "transaction_id") -> DataFrame:
-    """Add isolation_score = -2^(-mean path length / c(psi)) in (-1, 0); null without a forest."""
+    """Add isolation_score = -2^(-mean path length / c(psi)) in (-1, 0); null without a forest.
+
+    A scalar pandas UDF over the feature columns only: rows stay in the JVM and
+    just the features cross to Python in Arrow batches.
+    """
     if forest is None:
         return df.withColumn("isolation_score", F.lit(None).cast("double"))
     nodes = forest.toPandas()  # bounded: n_trees * (2^(depth+1) - 1) rows
@@ -132,31 +136,26 @@ def isolation_scores(df: DataFrame, forest: DataFrame | None, *, id_col: str = "
     spark = df.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(_dense_forest(nodes))
-    out_schema = df.schema.add("isolation_score", "double")
-    tmp = [f"_x{i}" for i in range(len(feats))]
 
-    def score(batches):
+    def score(*cols: pd.Series) -> pd.Series:
         feat, thr, leafval, depth, c_psi = bc.value
         n_trees = feat.shape[0]
         tix = np.arange(n_trees)[:, None]
-        for b in batches:
-            x = b[tmp].to_numpy(dtype=np.float64)
-            m = len(x)
-            rix = np.arange(m)[None, :]
-            node = np.zeros((n_trees, m), dtype=np.int64)
-            for _ in range(depth):
-                f = feat[tix, node]
-                leaf = f < 0
-                xv = x[rix, np.where(leaf, 0, f)]
-                child = np.where(xv <= thr[tix, node], 2 * node + 1, 2 * node + 2)
-                node = np.where(leaf, node, child)
-            mean_path = leafval[tix, node].mean(axis=0)
-            out = b.drop(columns=tmp)
-            out["isolation_score"] = -np.power(2.0, -mean_path / c_psi)
-            yield out
-
-    inp = df.withColumns({t: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for t, f in zip(tmp, feats)})
-    return inp.mapInPandas(score, out_schema)
+        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
+        rix = np.arange(len(x))[None, :]
+        node = np.zeros((n_trees, len(x)), dtype=np.int64)
+        for _ in range(depth):
+            f = feat[tix, node]
+            leaf = f < 0
+            xv = x[rix, np.where(leaf, 0, f)]
+            child = np.where(xv <= thr[tix, node], 2 * node + 1, 2 * node + 2)
+            node = np.where(leaf, node, child)
+        mean_path = leafval[tix, node].mean(axis=0)
+        return pd.Series(-np.power(2.0, -mean_path / c_psi))
+
+    udf = F.pandas_udf(score, "double")
+    return df.withColumn("isolation_score",
+                         udf(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in feats]))
 
 
 def isolation_forest_flags(df: DataFrame, *, contamination: float = 0.03, n_trees: int = 200,

@@ -85,9 +85,10 @@ def register_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy("month"))
 
 
-def run_named_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_named_queries(spark: SparkSession, tables_dir: str, register: bool = True) -> DataFrame:
     """Run the twelve named queries over the registered raw table; a failure skips one query."""
-    register_payments(spark, tables_dir)
+    if register:
+        register_payments(spark, tables_dir)
     raw = spark.table("transactions").select(*schemas.RAW_COLUMNS)
     rows = []
     for name, q in named_queries.NAMED_QUERIES.items():
@@ -466,7 +467,7 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw = read_table(spark, tables_dir, "payments")
     record("register", "transactions", register_payments(spark, tables_dir))
-    record("query", "named_queries", run_named_queries(spark, tables_dir))
+    record("query", "named_queries", run_named_queries(spark, tables_dir, register=False))
     record("generate", "dataset_summary", dataset_summary(spark, tables_dir))
     _write(cleaning.quality_profile(raw), spark, "run", "quality_profile")
     processed = _write(stages.processed_from_raw(raw), spark, "run", "processed")

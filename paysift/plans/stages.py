@@ -1,15 +1,17 @@
 """Stage builders shared by the jobs: raw, cleaned and processed rows.
 
-A job that fans several computations out of one stage checkpoints it first
-(into the shared checkpoint folder), so the stage is computed once and the
-lineage behind it is cut.
+A job that fans several computations out of one stage materializes it first
+(a Parquet table in the shared workspace), so the stage is computed once and
+the lineage behind it is cut.  The cleaned rows, read only twice within the
+feature step, are cached instead; a lost cached block is simply recomputed.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators.cleaning import clean_transactions
+from paysift.operators.cleaning import clean_transactions, finish_cleaning, kept_transactions, mode_value
 from paysift.operators.features import add_features
 from paysift.session import scratch
 from paysift.sources.tables import read_payments
@@ -27,18 +29,38 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _cached_clean(raw_rows: DataFrame) -> DataFrame:
+    """Cleaned rows, cached: the kept rows are cached only until the device mode is
+    known, then the cleaned rows (read by every feature branch) take their place."""
+    kept = kept_transactions(raw_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        c = finish_cleaning(kept, mode_value(kept, "device_os")).persist(StorageLevel.MEMORY_AND_DISK)
+        c.count()
+    finally:
+        kept.unpersist()
+    return c
+
+
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_payments(spark, tables_dir)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(clean_transactions(raw(spark, tables_dir)), "cleaned")
+    """Cleaned rows, written once (the mode is computed from the cached kept rows)."""
+    kept = kept_transactions(raw(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return materialize(finish_cleaning(kept, mode_value(kept, "device_os")), "cleaned")
+    finally:
+        kept.unpersist()
 
 
 def processed_from_raw(raw_rows: DataFrame) -> DataFrame:
     """Clean, materialize, add the fifteen features, materialize."""
-    c = materialize(clean_transactions(raw_rows), "cleaned")
-    return materialize(add_features(c), "processed")
+    c = _cached_clean(raw_rows)
+    try:
+        return materialize(add_features(c), "processed")
+    finally:
+        c.unpersist()
 
 
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
