@@ -503,3 +503,34 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(s, n, c, st, elapsed) for s, n, c, st in written],
                                  "step string, table_name string, row_count bigint, status string, "
                                  "elapsed_seconds double")
+
+
+# ---------------------------------------------------------------- further jobs
+
+def contingency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of transaction type against the fraud label, every pair of levels present (0 where empty)."""
+    t = stats.contingency_table(stages.processed(spark, tables_dir), "transaction_type", "is_fraud")
+    return t.select(F.col("r").alias("transaction_type"), F.col("c").alias("is_fraud"),
+                    F.col("o").cast("long").alias("count")).orderBy("transaction_type", "is_fraud")
+
+
+def index_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fraud index as Parquet tables, load it back and compare everything."""
+    idx = _index(stages.processed(spark, tables_dir))
+    schema = ("stored_vectors bigint, loaded_vectors bigint, mismatched_vectors bigint, "
+              "scaler_equal boolean, dictionaries_equal boolean")
+    if not idx.fitted:
+        loaded = similarity.load_index(spark, _out(spark, "missing_index"))
+        return spark.createDataFrame([(0, 0, 0, not loaded.fitted, not loaded.fitted)], schema)
+    folder = store.next_version_path(spark, _out(spark, "index_roundtrip"))
+    similarity.save_index(idx, folder)
+    store.mark_complete(spark, folder)
+    back = similarity.load_index(spark, folder)
+    a = idx.vectors.select("transaction_id", F.col("vector").alias("a"))
+    b = back.vectors.select("transaction_id", F.col("vector").alias("b"))
+    cmp = a.join(b, "transaction_id", "full_outer").agg(
+        F.count("a").alias("stored"), F.count("b").alias("loaded"),
+        F.count_if(F.col("a").isNull() | F.col("b").isNull() | (F.col("a") != F.col("b"))).alias("bad")).first()
+    return spark.createDataFrame([(cmp.stored, cmp.loaded, cmp.bad,
+                                   back.means == idx.means and back.stds == idx.stds,
+                                   back.city_codes == idx.city_codes and back.type_codes == idx.type_codes)], schema)
