@@ -42,7 +42,7 @@ def flag_transactions(processed: DataFrame) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stages.materialize(flag_transactions(stages.processed(spark, tables_dir)), "flagged")
+    return stages.flagged(spark, tables_dir)
 
 
 def _index(processed: DataFrame) -> similarity.FraudIndex:
@@ -143,8 +143,7 @@ def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "payments")
     _write(cleaning.quality_profile(raw), spark, "quality_profile")
     _write(cleaning.cleaning_report(raw), spark, "cleaning_report")
-    processed = stages.processed_from_raw(raw)
-    return _write(processed, spark, "processed")
+    return stages.processed(spark, tables_dir)  # the stored processed stage
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +297,7 @@ def fraud_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag processed rows with every detector; write the flagged table, the detector
     comparison and the hypothesis tests.  The processed rows are computed once."""
-    flagged = _write(flag_transactions(stages.processed(spark, tables_dir)), spark, "flagged")
+    flagged = stages.flagged(spark, tables_dir)  # the stored flagged stage
     _write(detect.compare_detectors(flagged), spark, "method_comparison")
     _write(stats.hypothesis_suite(flagged), spark, "hypothesis_tests")
     return flagged.select("transaction_id", "zscore_flag", "isolation_score", "isolation_flag", "rule_flag",

@@ -1,20 +1,30 @@
-"""Stage builders shared by the jobs: raw, cleaned and processed rows.
-
-A job that fans several computations out of one stage materializes it first
-(a Parquet table in the shared workspace), so the stage is computed once and
-the lineage behind it is cut.  The cleaned rows, read only twice within the
-feature step, are cached instead; a lost cached block is simply recomputed.
+"""Stage builders shared by the jobs: raw, cleaned, processed and flagged rows.
+
+Each stage is a Parquet table in the shared workspace, written once per
+version of its inputs and read by every later job that needs it, the way the
+stages of a batch pipeline hand over to each other.  A stage folder is keyed by
+a digest of the input files (paths, sizes, modification times) and by the
+stage's code version, and counts only once its completion marker exists, so a
+rewritten input or an interrupted write is never served.  Writing the stage
+also cuts the lineage behind it.  Inside a build, the cleaned rows (read by
+several feature branches) are cached; a lost cached block is recomputed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators.cleaning import clean_transactions, finish_cleaning, kept_transactions, mode_value
+from paysift.operators.cleaning import finish_cleaning, kept_transactions, mode_value
 from paysift.operators.features import add_features
-from paysift.session import scratch
-from paysift.sources.tables import read_payments
+from paysift.session import scratch, workspace
+from paysift.sources import store
+from paysift.sources.tables import read_payments, table_path
+
+# Bump when a stage's definition changes, so stored stages of older code are not reused.
+STAGE_VERSION = "1"
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -41,27 +51,58 @@ def _cached_clean(raw_rows: DataFrame) -> DataFrame:
     return c
 
 
+def shared_stage(spark: SparkSession, name: str, tables_dir: str, build) -> DataFrame:
+    """The stage `name` for the payments in `tables_dir`: read if already written for
+    this input version, otherwise built with `build()` and written."""
+    key = store.files_signature(spark, [table_path(tables_dir, "payments")])
+    base = f"{workspace(spark)}/stages/{name}-v{STAGE_VERSION}/{key}"
+    done = store.complete_child(spark, base)
+    if done:
+        return spark.read.parquet(done)
+    folder = f"{base}/{uuid.uuid4().hex[:12]}"
+    built = build()
+    df, release = built if isinstance(built, tuple) else (built, None)
+    try:
+        df.write.mode("overwrite").parquet(folder)
+    finally:
+        if release is not None:
+            release()
+    return spark.read.parquet(folder)
+
+
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_payments(spark, tables_dir)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows, written once (the mode is computed from the cached kept rows)."""
-    kept = kept_transactions(raw(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return materialize(finish_cleaning(kept, mode_value(kept, "device_os")), "cleaned")
-    finally:
-        kept.unpersist()
+    """Cleaned rows (the device mode is computed from cached kept rows)."""
+    def build():
+        kept = kept_transactions(raw(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+        return finish_cleaning(kept, mode_value(kept, "device_os")), kept.unpersist
+    return shared_stage(spark, "cleaned", tables_dir, build)
 
 
-def processed_from_raw(raw_rows: DataFrame) -> DataFrame:
-    """Clean, materialize, add the fifteen features, materialize."""
+def _processed_plan(raw_rows: DataFrame):
+    """(processed rows to write, release of the cached cleaned rows)."""
     c = _cached_clean(raw_rows)
+    return add_features(c), c.unpersist
+
+
+def processed_from_raw(raw_rows: DataFrame) -> DataFrame:
+    """Clean, add the fifteen features and materialize (for rows that are not a stored table)."""
+    df, release = _processed_plan(raw_rows)
     try:
-        return materialize(add_features(c), "processed")
+        return materialize(df, "processed")
     finally:
-        c.unpersist()
+        release()
 
 
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return processed_from_raw(raw(spark, tables_dir))
+    """Cleaned rows with the fifteen features (the processed stage)."""
+    return shared_stage(spark, "processed", tables_dir, lambda: _processed_plan(raw(spark, tables_dir)))
+
+
+def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed rows with every detector's flags (the flagged stage)."""
+    from paysift.plans.jobs import flag_transactions
+    return shared_stage(spark, "flagged", tables_dir, lambda: flag_transactions(processed(spark, tables_dir)))

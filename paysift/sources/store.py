@@ -58,6 +58,39 @@ def write_version(df: DataFrame, base: str, partition_by: list[str] | None = Non
     return path
 
 
+def files_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under `paths` (name, size, modification time).
+
+    It changes whenever an input is rewritten, so a stage keyed by it is never
+    served for a different version of its inputs.
+    """
+    import hashlib
+    h = hashlib.md5()
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        h.update("\n".join(sorted(entries)).encode())
+    return h.hexdigest()
+
+
+def complete_child(spark: SparkSession, base: str) -> str | None:
+    """Any sub-folder of `base` that carries a completion marker."""
+    fs, p, jvm = _fs(spark, base)
+    if not fs.exists(p):
+        return None
+    for st in fs.listStatus(p):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            return st.getPath().toString()
+    return None
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Publish a version folder written piecewise (several tables) by adding its marker last."""
     fs, p, jvm = _fs(spark, folder)
