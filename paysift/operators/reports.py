@@ -10,25 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import round_half_away
+from paysift.functions.quantiles import exact_percentile
 
 
 def _fraud():
     return F.col("is_fraud") == 1
 
 
+def _median_row(df: DataFrame, column: str = "amount", name: str = "median_amount") -> DataFrame:
+    """The exact median as a one-row frame, found by distributed order statistics
+    (a mean of the two middle values for an even count)."""
+    m = exact_percentile(df, column, 0.5)
+    return df.sparkSession.createDataFrame([(m,)], f"{name} double")
+
+
+def _distinct_row(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Exact distinct counts in their own aggregate, so the rewrite for distinct
+    aggregation does not also expand the other aggregates."""
+    return df.agg(*[F.count_distinct(c).alias(alias) for c, alias in cols.items()])
+
+
 def dataset_summary(raw: DataFrame) -> DataFrame:
     """Headline figures of the raw table: size, fraud, time range, distinct accounts, amounts."""
-    s = raw.agg(
+    base = raw.agg(
         F.count("*").alias("total_transactions"),
         F.sum("is_fraud").cast("long").alias("total_fraud"),
         F.min("timestamp").alias("first_txn"),
         F.max("timestamp").alias("last_txn"),
-        F.count_distinct("sender_upi_id").alias("unique_senders"),
-        F.count_distinct("receiver_upi_id").alias("unique_receivers"),
         F.avg("amount").alias("avg_amount"),
-        F.median("amount").alias("median_amount"),
         F.sum("amount").alias("total_value"),
     )
+    s = (base.crossJoin(_distinct_row(raw, {"sender_upi_id": "unique_senders",
+                                              "receiver_upi_id": "unique_receivers"}))
+         .crossJoin(_median_row(raw)))
     return s.select(
         "total_transactions", "total_fraud",
         round_half_away(F.lit(100.0) * F.col("total_fraud") / F.col("total_transactions"), 2)
@@ -42,17 +56,17 @@ def dataset_summary(raw: DataFrame) -> DataFrame:
 
 def executive_summary(processed: DataFrame) -> DataFrame:
     """Workbook summary: volume, value, labelled fraud, senders and date range (unrounded)."""
-    s = processed.agg(
+    base = processed.agg(
         F.count("*").alias("total_transactions"),
         F.sum("amount").alias("total_value"),
         F.avg("amount").alias("avg_amount"),
-        F.median("amount").alias("median_amount"),
         F.count_if(_fraud()).alias("fraud_count"),
         F.sum(F.when(_fraud(), F.col("amount"))).alias("fraud_value"),
-        F.count_distinct("sender_upi_id").alias("unique_senders"),
         F.to_date(F.min("timestamp")).alias("first_date"),
         F.to_date(F.max("timestamp")).alias("last_date"),
     )
+    s = (base.crossJoin(_distinct_row(processed, {"sender_upi_id": "unique_senders"}))
+         .crossJoin(_median_row(processed)))
     return s.select("total_transactions", "total_value", "avg_amount", "median_amount", "fraud_count",
                     (F.lit(100.0) * F.col("fraud_count") / F.col("total_transactions")).alias("fraud_rate_pct"),
                     "fraud_value", "unique_senders", "first_date", "last_date")

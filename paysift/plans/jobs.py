@@ -9,6 +9,7 @@ tables that a job must leave behind are written under the session workspace
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +91,17 @@ def run_named_queries(spark: SparkSession, tables_dir: str, register: bool = Tru
     if register:
         register_payments(spark, tables_dir)
     raw = spark.table("transactions").select(*schemas.RAW_COLUMNS)
-    rows = []
-    for name, q in named_queries.NAMED_QUERIES.items():
+
+    def run(item):
+        name, q = item
         try:
-            rows.append((name, "ok", q(raw).count()))
+            return name, "ok", q(raw).count()
         except Exception:  # a failing query is reported and the rest still run
-            rows.append((name, "failed", None))
+            return name, "failed", None
+
+    # independent small jobs: submitted together so their tasks share the cluster
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(run, named_queries.NAMED_QUERIES.items()))
     return spark.createDataFrame(rows, "query_name string, status string, row_count bigint")
 
 
@@ -459,49 +465,70 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     A failure of the similarity or causal step is recorded and does not stop the run.
     """
     started = dt.datetime.now()
-    written: list[tuple[str, str, int | None]] = []
+    written: list[tuple] = []
+    mark = {}
 
     def record(step: str, name: str, df: DataFrame | None, status: str = "ok") -> None:
-        written.append((step, name, df.count() if df is not None else None, status))
+        n = df.count() if df is not None else None
+        now = dt.datetime.now()
+        written.append((step, name, n, status, (now - mark.get(step, mark.get("", started))).total_seconds()))
+        mark[step] = now
+        if step in ("register", "query", "generate", "prepare", "detect"):
+            mark[""] = now
 
     raw = read_table(spark, tables_dir, "payments")
     record("register", "transactions", register_payments(spark, tables_dir))
     record("query", "named_queries", run_named_queries(spark, tables_dir, register=False))
     record("generate", "dataset_summary", dataset_summary(spark, tables_dir))
     _write(cleaning.quality_profile(raw), spark, "run", "quality_profile")
-    processed = _write(stages.processed_from_raw(raw), spark, "run", "processed")
+    plan, release = stages.processed_plan(raw)
+    try:
+        processed = _write(plan, spark, "run", "processed")
+    finally:
+        release()
     record("prepare", "processed", processed)
     flagged = _write(flag_transactions(processed), spark, "run", "flagged")
     record("detect", "flagged", flagged)
     record("detect", "method_comparison", _write(detect.compare_detectors(flagged), spark, "run", "comparison"))
     record("detect", "hypothesis_tests", _write(stats.hypothesis_suite(flagged), spark, "run", "tests"))
-    for name, fn in [("executive_summary", reports.executive_summary), ("fraud_listing", reports.fraud_listing),
-                     ("bank_performance", reports.bank_performance)]:
-        record("report", name, _write(fn(flagged), spark, "run", name))
-    record("report", "market_monthly_series", _write(reports.market_monthly_series(
-        read_table(spark, tables_dir, "market_monthly")), spark, "run", "market_monthly_series"))
-    record("report", "annual_fraud_series", _write(reports.annual_fraud_series(
-        read_table(spark, tables_dir, "annual_fraud"), flagged), spark, "run", "annual_fraud_series"))
-    try:
-        idx = _index(flagged)
-        if idx.fitted:
-            similarity.save_index(idx, store.next_version_path(spark, _out(spark, "run", "fraud_index")))
-        sim_flags = similarity.similarity_flags(flagged, idx)
-        record("index", "flagged_with_similarity",
-               _write(flagged.join(sim_flags, "transaction_id", "left"), spark, "run", "flagged_similarity"))
-    except Exception as e:  # reported, and the run goes on
-        written.append(("index", f"failed: {type(e).__name__}", None, "failed"))
-    try:
-        panel = stages.materialize(causal.causal_panel(flagged), "causal_panel")
-        summary = causal.causal_summary(panel)
-        store.write_json_record(summary, _out(spark, "run", "causal_summary_json"))
-        record("estimate", "causal_summary", summary)
-    except Exception as e:  # reported, and the run goes on
-        written.append(("estimate", f"failed: {type(e).__name__}", None, "failed"))
-    elapsed = (dt.datetime.now() - started).total_seconds()
-    return spark.createDataFrame([(s, n, c, st, elapsed) for s, n, c, st in written],
-                                 "step string, table_name string, row_count bigint, status string, "
-                                 "elapsed_seconds double")
+
+    def report_step() -> None:
+        for name, fn in [("executive_summary", reports.executive_summary),
+                         ("fraud_listing", reports.fraud_listing), ("bank_performance", reports.bank_performance)]:
+            record("report", name, _write(fn(flagged), spark, "run", name))
+        record("report", "market_monthly_series", _write(reports.market_monthly_series(
+            read_table(spark, tables_dir, "market_monthly")), spark, "run", "market_monthly_series"))
+        record("report", "annual_fraud_series", _write(reports.annual_fraud_series(
+            read_table(spark, tables_dir, "annual_fraud"), flagged), spark, "run", "annual_fraud_series"))
+
+    def index_step() -> None:
+        try:
+            idx = _index(flagged)
+            if idx.fitted:
+                folder = store.next_version_path(spark, _out(spark, "run", "fraud_index"))
+                similarity.save_index(idx, folder)
+                store.mark_complete(spark, folder)
+            sim_flags = similarity.similarity_flags(flagged, idx)
+            record("index", "flagged_with_similarity",
+                   _write(flagged.join(sim_flags, "transaction_id", "left"), spark, "run", "flagged_similarity"))
+        except Exception as e:  # reported, and the run goes on
+            record("index", f"failed: {type(e).__name__}", None, "failed")
+
+    def estimate_step() -> None:
+        try:
+            panel = stages.materialize(causal.causal_panel(flagged), "causal_panel")
+            summary = causal.causal_summary(panel)
+            store.write_json_record(summary, _out(spark, "run", "causal_summary_json"))
+            record("estimate", "causal_summary", summary)
+        except Exception as e:  # reported, and the run goes on
+            record("estimate", f"failed: {type(e).__name__}", None, "failed")
+
+    # the three branches only read the flagged table, so they run side by side
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for f in [pool.submit(report_step), pool.submit(index_step), pool.submit(estimate_step)]:
+            f.result()
+    return spark.createDataFrame(written, "step string, table_name string, row_count bigint, status string, "
+                                          "step_seconds double")
 
 
 # ---------------------------------------------------------------- further jobs

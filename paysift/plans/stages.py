@@ -82,7 +82,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_stage(spark, "cleaned", tables_dir, build)
 
 
-def _processed_plan(raw_rows: DataFrame):
+def processed_plan(raw_rows: DataFrame):
     """(processed rows to write, release of the cached cleaned rows)."""
     c = _cached_clean(raw_rows)
     return add_features(c), c.unpersist
@@ -90,7 +90,7 @@ def _processed_plan(raw_rows: DataFrame):
 
 def processed_from_raw(raw_rows: DataFrame) -> DataFrame:
     """Clean, add the fifteen features and materialize (for rows that are not a stored table)."""
-    df, release = _processed_plan(raw_rows)
+    df, release = processed_plan(raw_rows)
     try:
         return materialize(df, "processed")
     finally:
@@ -99,7 +99,7 @@ def processed_from_raw(raw_rows: DataFrame) -> DataFrame:
 
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows with the fifteen features (the processed stage)."""
-    return shared_stage(spark, "processed", tables_dir, lambda: _processed_plan(raw(spark, tables_dir)))
+    return shared_stage(spark, "processed", tables_dir, lambda: processed_plan(raw(spark, tables_dir)))
 
 
 def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
