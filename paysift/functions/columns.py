@@ -102,3 +102,16 @@ def round_half_away_value(x: float | None, places: int) -> float | None:
         return x
     scale = 10.0 ** places
     return math.copysign(math.floor(abs(x) * scale + 0.5) / scale, x) if x != 0 else 0.0
+
+
+def with_computed_once(df, exprs: dict[str, Column]):
+    """Add columns that later expressions reference many times, computed once per row.
+
+    The optimizer may inline a projected expression into every place that uses
+    it; for a parser (``from_csv``, ``try_parse_json``) that means parsing the
+    same text once per reference.  Passing the values through a generator
+    (``inline`` of a one-element array) makes them plain columns that cannot be
+    inlined again.
+    """
+    packed = F.struct(*[e.alias(k) for k, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
