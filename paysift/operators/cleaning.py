@@ -140,6 +140,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return finish_cleaning(kept_transactions(raw))
 
 
+def cleaning_report_from_counts(spark, input_rows: int, distinct_ids: int, output_rows: int) -> DataFrame:
+    """The cleaning report from counts already known (input rows, distinct IDs, cleaned rows)."""
+    return spark.createDataFrame(
+        [(input_rows, input_rows - distinct_ids, distinct_ids - output_rows, output_rows)],
+        "input_rows bigint, dropped_repeated_ids bigint, dropped_non_positive_amounts bigint, output_rows bigint")
+
+
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Rows dropped by deduplication and by the positive-amount filter, in one pass
     over the deduplicated rows."""

@@ -147,9 +147,13 @@ def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the raw rows, clean them, add the fifteen features and write the processed stage."""
     raw = read_table(spark, tables_dir, "payments")
-    _write(cleaning.quality_profile(raw), spark, "quality_profile")
-    _write(cleaning.cleaning_report(raw), spark, "cleaning_report")
-    return stages.processed(spark, tables_dir)  # the stored processed stage
+    profile = _write(cleaning.quality_profile(raw), spark, "quality_profile")
+    processed = stages.processed(spark, tables_dir)  # the stored processed stage
+    counts = {r.metric: r.value for r in profile.where(F.col("metric").isin("rows", "duplicate_ids")).collect()}
+    rows = int(counts["rows"])
+    _write(cleaning.cleaning_report_from_counts(spark, rows, rows - int(counts["duplicate_ids"]),
+                                                processed.count()), spark, "cleaning_report")
+    return processed
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
