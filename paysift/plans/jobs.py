@@ -105,6 +105,11 @@ def run_named_queries(spark: SparkSession, tables_dir: str, register: bool = Tru
     return spark.createDataFrame(rows, "query_name string, status string, row_count bigint")
 
 
+def run_sql(spark: SparkSession, query: str) -> DataFrame:
+    """Ad-hoc Spark SQL, typically over the `transactions` table made by register_payments."""
+    return spark.sql(query)
+
+
 def _named(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return named_queries.NAMED_QUERIES[name](read_table(spark, tables_dir, "payments"))

@@ -106,3 +106,14 @@ def flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed rows with every detector's flags (the flagged stage)."""
     from paysift.plans.jobs import flag_transactions
     return shared_stage(spark, "flagged", tables_dir, lambda: flag_transactions(processed(spark, tables_dir)))
+
+
+def latest_stage(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame] | None:
+    """The most advanced stage already stored for these input files: flagged, else
+    processed, else cleaned; None when nothing has been prepared yet."""
+    key = store.files_signature(spark, [table_path(tables_dir, "payments")])
+    for name in ("flagged", "processed", "cleaned"):
+        done = store.complete_child(spark, f"{workspace(spark)}/stages/{name}-v{STAGE_VERSION}/{key}")
+        if done:
+            return name, spark.read.parquet(done)
+    return None

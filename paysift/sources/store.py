@@ -115,3 +115,12 @@ def read_json_record(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def to_json_text(row: dict) -> str:
     return json.dumps(row, default=str)
+
+
+def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Overwrite a stage or result table, as Parquet (default) or as CSV with a header."""
+    w = df.write.mode("overwrite")
+    if fmt == "csv":
+        w.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    else:
+        w.parquet(path)
