@@ -94,3 +94,24 @@ def test_versioned_store_reads_latest_complete(spark, tmp_path):
     assert store.read_current(spark, base).first().x == 2
     (tmp_path / "t" / "v000003").mkdir()  # an unfinished version has no marker and is skipped
     assert store.read_current(spark, base).first().x == 2
+
+
+def test_csv_stage_round_trip(spark, tmp_path):
+    from paysift.sources.tables import read_transactions_csv
+    from tests.builders import payments, ts
+    df = payments(spark, [{"timestamp": ts(10, 5, 7), "amount": 12.5, "city": None},
+                          {"merchant_category": None, "is_fraud": 1, "fraud_type": "structuring"}])
+    path = str(tmp_path / "stage_csv")
+    store.write_stage(df, path, fmt="csv")
+    back = read_transactions_csv(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_latest_stage_and_capped_sample(spark, tiny):
+    from paysift.operators import causal
+    from paysift.plans import stages
+    p = stages.processed(spark, tiny)
+    name, df = stages.latest_stage(spark, tiny)
+    assert name in ("processed", "flagged") and df.count() == p.count()
+    assert causal.capped_sample(p, 100).count() == 100
+    assert causal.capped_sample(p, 10 ** 9).count() == p.count()
