@@ -53,21 +53,18 @@ def quality_profile(raw: DataFrame) -> DataFrame:
             .select("m.metric", "m.column_name", "m.value"))
 
 
-def dedup_transactions(raw: DataFrame, id_col: str = "transaction_id",
-                       partitions: int | None = None) -> DataFrame:
+def dedup_transactions(raw: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """One row per transaction ID: the earliest, ties broken by the other columns.
 
     Implemented as ``groupBy(id).agg(min(struct(timestamp, ...)))``: struct
     ordering is field by field with nulls first, exactly the tie-break we
-    want.  Repeated IDs are rare, so rows are hash-partitioned by ID first
-    (the one shuffle of the step) and the aggregate runs with full
-    parallelism however few splits the input file has; a hot ID still
-    collapses inside its task without a window over the partition.
+    want.  The minimum is taken partially in every input split before the
+    shuffle, so an ID repeated across a large share of the rows (retries,
+    exact repeats) collapses map-side instead of landing whole on one task.
     """
     order = [c for c in raw.columns if c != id_col]
     packed = F.min(F.struct(*[F.col(c) for c in order])).alias("_r")
-    n = partitions or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (raw.repartition(n, id_col).groupBy(id_col).agg(packed)
+    return (raw.groupBy(id_col).agg(packed)
             .select(id_col, *[F.col(f"_r.{c}").alias(c) for c in order])
             .select(*raw.columns))
 

@@ -139,18 +139,19 @@ def isolation_scores(df: DataFrame, forest: DataFrame | None, *, id_col: str = "
 
     def score(*cols: pd.Series) -> pd.Series:
         feat, thr, leafval, depth, c_psi = bc.value
-        n_trees = feat.shape[0]
-        tix = np.arange(n_trees)[:, None]
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        rix = np.arange(len(x))[None, :]
-        node = np.zeros((n_trees, len(x)), dtype=np.int64)
+        n_trees, width = feat.shape
+        ff, tf, lf = feat.ravel(), thr.ravel(), leafval.ravel()
+        m = len(cols[0])
+        xt = np.concatenate([c.to_numpy(dtype=np.float64) for c in cols])  # feature-major
+        base = (np.arange(n_trees) * width)[:, None]
+        rows = np.arange(m)[None, :]
+        node = np.zeros((n_trees, m), dtype=np.int64)
         for _ in range(depth):
-            f = feat[tix, node]
-            leaf = f < 0
-            xv = x[rix, np.where(leaf, 0, f)]
-            child = np.where(xv <= thr[tix, node], 2 * node + 1, 2 * node + 2)
-            node = np.where(leaf, node, child)
-        mean_path = leafval[tix, node].mean(axis=0)
+            flat = base + node
+            f = ff[flat]
+            step = (xt[np.maximum(f, 0) * m + rows] > tf[flat]).astype(np.int64) + 1
+            node = np.where(f < 0, node, 2 * node + step)
+        mean_path = lf[base + node].mean(axis=0)
         return pd.Series(-np.power(2.0, -mean_path / c_psi))
 
     udf = F.pandas_udf(score, "double")
