@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift import schemas
-from paysift.sources.feed import GOOD_COLUMNS, QUARANTINE_COLUMNS, parse_feed_lines
+from paysift.sources.feed import GOOD_COLUMNS, QUARANTINE_COLUMNS, number_lines, parse_feed_lines
 
 
 def feed_line_stream(spark: SparkSession, source_dir: str, source_format: str = "lines",
                      max_files_per_trigger: int = 1) -> DataFrame:
     """Lines landing in `source_dir`: Parquet tables of (file_name, line_no, line), or
-    raw CSV text files (``source_format='csv'``), each file read whole and numbered."""
+    raw CSV text files (``source_format='csv'``) as text rows that each micro-batch
+    numbers (a micro-batch always holds whole files)."""
     if source_format == "csv":
-        files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", max_files_per_trigger)
-                 .text(source_dir).select(F.col("_metadata.file_path").alias("file_name"), "value"))
-        return (files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-                .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+        return (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(source_dir)
+                .select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("_blk"), "value"))
     return (spark.readStream.schema(schemas.FEED_LINES)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
@@ -36,7 +36,8 @@ def start_feed_stream(spark: SparkSession, source_dir: str, raw_dir: str, quaran
     """Start (or resume) the ingestion stream."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_feed_lines(batch)
+        lines = number_lines(batch) if source_format == "csv" else batch
+        good, bad = parse_feed_lines(lines)
         good.write.mode("overwrite").parquet(f"{raw_dir}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
 

@@ -115,3 +115,23 @@ def test_latest_stage_and_capped_sample(spark, tiny):
     assert name in ("processed", "flagged") and df.count() == p.count()
     assert causal.capped_sample(p, 100).count() == 100
     assert causal.capped_sample(p, 10 ** 9).count() == p.count()
+
+
+def test_feed_files_are_numbered_across_splits(spark, tmp_path):
+    # made-up drop files; a small split size forces each file across several tasks
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    expected = {}
+    for f in range(3):
+        lines = [feed.HEADER] + [GOOD.replace("T1,", f"T{f}_{i},") for i in range(400)]
+        (folder / f"drop_{f}.csv").write_text("\n".join(lines) + "\n")
+        expected.update({(f"drop_{f}.csv", i + 1): line for i, line in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = feed.read_feed_files(spark, str(folder))
+        assert got.rdd.getNumPartitions() > 3
+        rows = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == expected
