@@ -256,20 +256,27 @@ def fraud_pattern_copies(clean: DataFrame, num_fraud: int | None = None, seed: i
 
 def rekey_by_time(df: DataFrame, prefix: str = "UPI") -> DataFrame:
     """Order all rows by time and set transaction_id = prefix + yyyyMMdd + 0-based position
-    (at least 6 digits).  Positions are minute-bucket offsets (a prefix sum over the
-    small per-minute count table) plus a row number inside each minute, so no
-    window ever spans the whole table."""
-    minute = F.date_trunc("minute", "timestamp")
-    d = df.withColumn("_min", minute)
-    counts = d.groupBy("_min").agg(F.count("*").alias("_c"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
-        Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_c")
-    w = Window.partitionBy("_min").orderBy("timestamp", "transaction_id", "sender_upi_id", "amount", "fraud_type")
-    pos = F.col("_off") + F.row_number().over(w) - 1
-    return (d.join(offsets, "_min")
+    (at least 6 digits).
+
+    Positions come from a distributed index: rows are range-partitioned on the
+    full ordering key (time plus tie-breaking columns, nearly unique, so even a
+    burst of rows in one minute is split across tasks), sorted within each
+    partition, and numbered by partition offset (a prefix sum over the small
+    per-partition counts) plus the row's place in its partition.
+    """
+    order = [F.col("timestamp"), F.col("transaction_id"), F.col("sender_upi_id"), F.col("amount"),
+             F.col("fraud_type")]
+    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    d = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+         .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+    parts = d.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    parts = parts.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    pos = F.col("_off") + F.col("_mid") - F.col("_first")
+    return (d.join(F.broadcast(parts.select("_part", "_off", "_first")), "_part")
             .withColumn("transaction_id", F.concat(F.lit(prefix), F.date_format("timestamp", "yyyyMMdd"),
                                                    F.format_string("%06d", pos)))
-            .drop("_min", "_off"))
+            .drop("_part", "_mid", "_off", "_first"))
 
 
 def inject_fraud_patterns(clean: DataFrame, num_fraud: int | None = None, seed: int = 42) -> DataFrame:

@@ -215,3 +215,9 @@ def test_fraud_pattern_counts_are_exact(spark):
     assert keyed.select("transaction_id").distinct().count() == 5000 + 29139
     first = keyed.orderBy("timestamp", "transaction_id").first()
     assert first.transaction_id == "UPI20240101000000"
+    pos = [int(r.transaction_id[11:]) for r in keyed.select("timestamp", "transaction_id").collect()]
+    ts_order = [int(r.transaction_id[11:]) for r in keyed.orderBy("timestamp").select("transaction_id").collect()]
+    assert sorted(pos) == list(range(5000 + 29139))
+    stamps = {r.transaction_id: r.timestamp for r in keyed.select("transaction_id", "timestamp").collect()}
+    by_pos = [t for _, t in sorted((int(k[11:]), v) for k, v in stamps.items())]
+    assert by_pos == sorted(by_pos) and len(ts_order) == len(pos)
