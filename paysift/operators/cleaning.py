@@ -158,7 +158,7 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
                     F.col("after_amount").alias("output_rows")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, view `payments`)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB, view `payments`)
 
 # Unicode white space for stripping: POSIX space plus the other White_Space code points.
 WHITESPACE_CLASS_SQL = (r"[[:space:]\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"

@@ -140,7 +140,7 @@ def risk_scorecard(processed: DataFrame) -> DataFrame:
                     reasons.alias("reasons"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, view `payments`)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB, view `payments`)
 
 def _with_processed(body: str) -> str:
     from paysift.operators.features import PROCESSED_CTE_SQL

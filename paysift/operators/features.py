@@ -142,7 +142,7 @@ def add_features(cleaned: DataFrame, high_value_cutoff: float | None = None) ->
     return out.select(*PROCESSED_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, view `payments`)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB, view `payments`)
 
 def _processed_cte() -> str:
     from paysift.operators.cleaning import CLEANED_CTE_SQL

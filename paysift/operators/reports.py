@@ -318,7 +318,7 @@ def annual_fraud_series(annual: DataFrame, processed: DataFrame) -> DataFrame:
             .orderBy("fiscal_year"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Over views `payments`, `market_monthly` and `annual_fraud`; `processed` is the processed stage.
 
 def _with_processed(body: str) -> str:
