@@ -114,3 +114,35 @@ def exact_percentile(df: DataFrame, column: str, q: float, **kw) -> float | None
     f = pos - i
     a, b = vals[i], vals[min(i + 1, n - 1)]
     return a + f * (b - a) if f > 0 else a
+
+
+def counts_below(values: DataFrame, value_col: str, queries: DataFrame, query_col: str,
+                 target_buckets: int = 100_000) -> DataFrame:
+    """For every query value x, the number of `values` rows strictly below x.
+
+    Values are reduced to counts per distinct value and merged with the query
+    values into one ordered sequence (queries first among equals, so equal
+    values are not counted).  The running count is a two-level prefix sum:
+    totals per value bucket (at most `target_buckets` rows, summed in order in
+    one small window), then running sums inside each bucket.  No window spans
+    the rows themselves.  Returns the query rows with a `below` column.
+    """
+    from pyspark.sql import Window
+    vc = (values.where(F.col(value_col).isNotNull())
+          .groupBy(F.col(value_col).cast("double").alias("_v")).agg(F.count("*").alias("_c"))
+          .withColumn("_kind", F.lit(1)))
+    qv = (queries.select(F.col(query_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+          .distinct().withColumn("_c", F.lit(0).cast("long")).withColumn("_kind", F.lit(0)))
+    both = vc.unionByName(qv)
+    rng = both.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    width = F.greatest((F.col("_hi") - F.col("_lo")) / F.lit(float(target_buckets)), F.lit(1e-300))
+    b = both.crossJoin(F.broadcast(rng)).withColumn("_b", F.floor((F.col("_v") - F.col("_lo")) / width))
+    totals = b.groupBy("_b").agg(F.sum("_c").alias("_t"))
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    inner = F.coalesce(F.sum("_c").over(Window.partitionBy("_b").orderBy("_v", "_kind")
+                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = (b.withColumn("_in", inner).where(F.col("_kind") == 0)
+              .join(totals.select("_b", "_off"), "_b")
+              .select(F.col("_v").alias("_q"), (F.col("_off") + F.col("_in")).cast("long").alias("below")))
+    return queries.join(ranked, F.col(query_col).cast("double") == F.col("_q"), "left").drop("_q")

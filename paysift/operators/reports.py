@@ -206,12 +206,23 @@ def city_summary(processed: DataFrame) -> DataFrame:
             .orderBy(F.desc("txn_count"), "city"))
 
 
-def amount_percentile_rank(processed: DataFrame, candidates: list[float] | None = None) -> DataFrame:
+def amount_percentile_rank(processed: DataFrame, candidates: list[float] | DataFrame | None = None) -> DataFrame:
     """Percent of rows strictly below each candidate amount, with overall and fraud means.
 
-    One pass: a conditional count per candidate inside a single aggregate, so
-    the cost does not grow with the table beyond one scan.
+    A short list of candidates is one pass: a conditional count per candidate
+    inside a single aggregate.  A table of candidates (column `candidate`) is
+    ranked with a distributed prefix count instead, so it may be as large as
+    the payments themselves.
     """
+    if isinstance(candidates, DataFrame):
+        from paysift.functions.quantiles import counts_below
+        stats = processed.agg(F.count("*").alias("_n"), F.avg("amount").alias("overall_avg"),
+                              F.avg(F.when(_fraud(), F.col("amount"))).alias("fraud_avg"))
+        ranked = counts_below(processed, "amount", candidates.select(
+            F.col("candidate").cast("double").alias("candidate")).distinct(), "candidate")
+        return (ranked.crossJoin(F.broadcast(stats))
+                .select("candidate", F.try_divide(F.lit(100.0) * F.coalesce(F.col("below"), F.lit(0)),
+                                                  F.col("_n")).alias("pct_below"), "overall_avg", "fraud_avg"))
     cands = sorted({float(c) for c in (candidates or [500.0, 5000.0, 9500.0, 50000.0])})
     aggs = [F.count("*").alias("_n"), F.avg("amount").alias("overall_avg"),
             F.avg(F.when(_fraud(), F.col("amount"))).alias("fraud_avg")]

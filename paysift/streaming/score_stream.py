@@ -11,6 +11,7 @@ point and restarting from the checkpoint neither loses nor repeats a request.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysift import schemas
@@ -19,21 +20,35 @@ from paysift.operators.similarity import FraudIndex
 
 
 def scored_request_stream(spark: SparkSession, source_dir: str, index: FraudIndex, k: int = 3,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """The streaming DataFrame of results for requests landing in `source_dir`."""
+                          max_files_per_trigger: int = 1,
+                          redelivery_horizon: str | None = None) -> DataFrame:
+    """The streaming DataFrame of results for requests landing in `source_dir`.
+
+    Without `redelivery_horizon` every request_id is remembered (keyed state in
+    the state store).  With one (for example "7 days") a redelivery is only
+    recognised within that much arrival time, and older keys leave the state.
+    """
     requests = (spark.readStream.schema(schemas.SCORE_REQUESTS)
                 .option("maxFilesPerTrigger", max_files_per_trigger)
                 .parquet(source_dir))
-    first = requests.dropDuplicates(["request_id"])
+    if redelivery_horizon:
+        # watermarks need a zoned timestamp; arrival times are wall-clock in the session zone
+        first = (requests.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+                 .withWatermark("_arrived", redelivery_horizon)
+                 .dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived"))
+    else:
+        first = requests.dropDuplicates(["request_id"])
     return scoring.score_requests(scoring.validate_requests(first, dedup=False), index, k) \
         .select(*scoring.SCORE_COLUMNS)
 
 
 def start_score_stream(spark: SparkSession, source_dir: str, index: FraudIndex, sink_dir: str,
                        checkpoint_dir: str, *, available_now: bool = True, k: int = 3,
-                       processing_time: str = "10 seconds") -> StreamingQuery:
+                       processing_time: str = "10 seconds", redelivery_horizon: str | None = None
+                       ) -> StreamingQuery:
     """Start (or resume from `checkpoint_dir`) the scoring stream into `sink_dir`."""
-    w = (scored_request_stream(spark, source_dir, index, k).writeStream
+    w = (scored_request_stream(spark, source_dir, index, k,
+                               redelivery_horizon=redelivery_horizon).writeStream
          .format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start(sink_dir)

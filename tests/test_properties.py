@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -172,3 +173,16 @@ def test_benford_test_closed_form(spark):
     h = chi / 2
     assert r.n == n and math.isclose(r.chi2, chi, rel_tol=1e-12)
     assert math.isclose(r.p_value, math.exp(-h) * (1 + h + h * h / 2 + h ** 3 / 6), rel_tol=1e-12)
+
+
+def test_percentile_rank_of_a_candidate_table_matches_counts(spark):
+    from paysift.operators import reports
+    rng = np.random.default_rng(9)
+    amounts = np.concatenate([rng.integers(1, 200, 2000).astype(float), [50.0] * 30])
+    df = spark.createDataFrame(pd.DataFrame({"amount": amounts, "is_fraud": (amounts > 150).astype(int)}))
+    cands = [0.5, 1.0, 50.0, 50.5, 199.0, 500.0]
+    table = reports.amount_percentile_rank(df, spark.createDataFrame([(c,) for c in cands], "candidate double"))
+    listed = reports.amount_percentile_rank(df, cands)
+    got = {r.candidate: r.pct_below for r in table.collect()}
+    want = {c: 100.0 * (amounts < c).sum() / len(amounts) for c in cands}
+    assert got == pytest.approx(want) and {r.candidate: r.pct_below for r in listed.collect()} == pytest.approx(want)
