@@ -186,3 +186,29 @@ def test_percentile_rank_of_a_candidate_table_matches_counts(spark):
     got = {r.candidate: r.pct_below for r in table.collect()}
     want = {c: 100.0 * (amounts < c).sum() / len(amounts) for c in cands}
     assert got == pytest.approx(want) and {r.candidate: r.pct_below for r in listed.collect()} == pytest.approx(want)
+
+
+def test_processed_stage_ignores_input_partitioning(spark, sf001):
+    from paysift.plans import stages
+    from paysift.sources.tables import read_payments
+    raw = read_payments(spark, sf001)
+    a = stages.processed_from_raw(raw)
+    b = stages.processed_from_raw(raw.repartition(13, "amount"))
+    cols = [c for c in a.columns if c not in ("user_avg_amount", "user_std_amount", "amount_zscore")]
+    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+    assert a.count() == b.count()
+    close = (a.select("transaction_id", F.col("amount_zscore").alias("za"))
+             .join(b.select("transaction_id", F.col("amount_zscore").alias("zb")), "transaction_id")
+             .where(F.abs(F.col("za") - F.col("zb")) > 1e-9))
+    assert close.count() == 0
+
+
+def test_large_category_dictionaries_are_joined_not_inlined(spark, monkeypatch):
+    df = spark.createDataFrame([("Pune", "P2M"), ("Mars", None), (None, "P2P")], "city string, transaction_type string")
+    codes = ({"Pune": 0, "Unknown": 1}, {"P2M": 0, "P2P": 1})
+    small = [tuple(r) for r in similarity.encode_categories(df, *codes).select("_city_code", "_type_code").collect()]
+    monkeypatch.setattr(similarity, "LITERAL_CODES", 1)
+    large = similarity.encode_categories(df, *codes)
+    assert "Join" in large._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted(tuple(r) for r in large.select("_city_code", "_type_code").collect())
+    assert got == sorted(small) == sorted([(0.0, 0.0), (-1.0, -1.0), (1.0, 1.0)])
