@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +63,14 @@ def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse CSV drop lines into typed raw rows; write the raw stage and the quarantine."""
     lines = read_table(spark, tables_dir, "payment_feed_lines")
-    good, bad = feed.parse_feed_lines(lines)
-    _write(bad, spark, "feed_quarantine")
-    _write(feed.feed_line_counts(lines), spark, "feed_line_counts")
-    return _write(good, spark, "feed_raw").select(*feed.GOOD_COLUMNS)
+    classified = feed.classify_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = feed.parse_feed_lines(lines, classified)
+        _write(bad, spark, "feed_quarantine")
+        _write(feed.feed_line_counts(lines, classified), spark, "feed_line_counts")
+        return _write(good, spark, "feed_raw").select(*feed.GOOD_COLUMNS)
+    finally:
+        classified.unpersist()
 
 
 def merge_feed_into_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
