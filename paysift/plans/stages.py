@@ -4,8 +4,9 @@ Each stage is a Parquet table in the shared workspace, written once per
 version of its inputs and read by every later job that needs it, the way the
 stages of a batch pipeline hand over to each other.  A stage folder is keyed by
 a digest of the input files (paths, sizes, modification times) and by the
-stage's code version, and counts only once its completion marker exists, so a
-rewritten input or an interrupted write is never served.  Writing the stage
+stage's code (a digest of this package's source), and counts only once its
+completion marker exists, so a rewritten input, changed code or an interrupted
+write is never served.  Writing the stage
 also cuts the lineage behind it.  Inside a build, the cleaned rows (read by
 several feature branches) are cached; a lost cached block is recomputed.
 """
@@ -25,6 +26,21 @@ from paysift.sources.tables import read_payments, table_path
 
 # Bump when a stage's definition changes, so stored stages of older code are not reused.
 STAGE_VERSION = "1"
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A digest of this package's source, so a stage written by other code is never reused."""
+    if not _FINGERPRINT:
+        import hashlib
+        import pathlib
+        root = pathlib.Path(__file__).resolve().parent.parent
+        h = hashlib.md5()
+        for f in sorted(root.rglob("*.py")):
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+        _FINGERPRINT.append(h.hexdigest()[:12])
+    return _FINGERPRINT[0]
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -55,7 +71,7 @@ def shared_stage(spark: SparkSession, name: str, tables_dir: str, build) -> Data
     """The stage `name` for the payments in `tables_dir`: read if already written for
     this input version, otherwise built with `build()` and written."""
     key = store.files_signature(spark, [table_path(tables_dir, "payments")])
-    base = f"{workspace(spark)}/stages/{name}-v{STAGE_VERSION}/{key}"
+    base = f"{workspace(spark)}/stages/{name}-v{STAGE_VERSION}-{code_fingerprint()}/{key}"
     done = store.complete_child(spark, base)
     if done:
         return spark.read.parquet(done)
@@ -113,7 +129,8 @@ def latest_stage(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]
     processed, else cleaned; None when nothing has been prepared yet."""
     key = store.files_signature(spark, [table_path(tables_dir, "payments")])
     for name in ("flagged", "processed", "cleaned"):
-        done = store.complete_child(spark, f"{workspace(spark)}/stages/{name}-v{STAGE_VERSION}/{key}")
+        done = store.complete_child(
+            spark, f"{workspace(spark)}/stages/{name}-v{STAGE_VERSION}-{code_fingerprint()}/{key}")
         if done:
             return name, spark.read.parquet(done)
     return None
