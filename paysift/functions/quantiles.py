@@ -54,7 +54,9 @@ def values_at_ranks_with_count(df: DataFrame, column: str, ranks, *, bins: int =
 def _search(v: DataFrame, ranks: list[int], lo: float, hi: float, below: int, inside: int,
             bins: int, max_collect: int) -> dict[int, float]:
     """Invariant: the wanted ranks lie among the `inside` values in [lo, hi], and
-    `below` values are smaller than lo."""
+    `below` values are smaller than lo.  Each pass either collects the range or
+    moves every wanted rank into a single bucket, which is strictly narrower
+    than [lo, hi] because lo and hi fall in different buckets."""
     while True:
         if lo == hi:
             return {r: lo for r in ranks}
@@ -63,37 +65,32 @@ def _search(v: DataFrame, ranks: list[int], lo: float, hi: float, below: int, in
             vals = [row[0] for row in rng.orderBy("v").collect()]
             return {r: vals[r - below] for r in ranks}
         width = (hi - lo) / bins
-        if not math.isfinite(width) or width <= 0:
-            width = None
-        if width is None:
-            # fall back to splitting at the midpoint in two buckets
-            bucket = F.when(F.col("v") <= F.lit(lo / 2 + hi / 2), 0).otherwise(1)
-        else:
+        if math.isfinite(width) and width > 0:
             bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+        else:
+            bucket = F.when(F.col("v") <= F.lit(lo / 2 + hi / 2), 0).otherwise(1)
         hist = (rng.groupBy(bucket.alias("b"))
                 .agg(F.count("*").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
                 .orderBy("b").collect())
-        first, last = min(ranks) - below, max(ranks) - below
+        # the bucket holding each wanted rank, with the count of values before it
+        placed: dict[int, tuple] = {}
         acc = 0
-        b_lo = b_hi = None
-        acc_lo = 0
         for row in hist:
-            if b_lo is None and first < acc + row.c:
-                b_lo, acc_lo = row, acc
-            if last < acc + row.c:
-                b_hi = row
-                break
+            for r in ranks:
+                if r not in placed and r - below < acc + row.c:
+                    placed[r] = (row, acc)
             acc += row.c
-        count_inside = 0
-        started = False
-        for row in hist:
-            if row.b == b_lo.b:
-                started = True
-            if started:
-                count_inside += row.c
-            if row.b == b_hi.b:
-                break
-        lo, hi, below, inside = b_lo.mn, b_hi.mx, below + acc_lo, count_inside
+        groups: dict[int, list[int]] = {}
+        for r, (row, _) in placed.items():
+            groups.setdefault(row.b, []).append(r)
+        if len(groups) > 1:
+            out: dict[int, float] = {}
+            for members in groups.values():
+                row, before = placed[members[0]]
+                out.update(_search(v, members, row.mn, row.mx, below + before, row.c, bins, max_collect))
+            return out
+        row, before = placed[ranks[0]]
+        lo, hi, below, inside = row.mn, row.mx, below + before, row.c
 
 
 def exact_percentile(df: DataFrame, column: str, q: float, **kw) -> float | None:
