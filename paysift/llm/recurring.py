@@ -157,7 +157,7 @@ def _matched(rule: Rule):
         open_rows = np.flatnonzero(~settled)
         _, first = np.unique(code[open_rows], return_index=True)
         lead = open_rows[first]
-        hit, a, b = rule.match(codes.dictionary, key[lead], doc[lead], start[lead])
+        hit, a, b = _merged_by_row(*rule.match(codes.dictionary, key[lead], doc[lead], start[lead]))
         by_code = np.argsort(code[open_rows], kind="stable")
         begins = np.searchsorted(code[open_rows][by_code], np.arange(len(lead) + 1))
         reps = (begins[1:] - begins[:-1])[hit]
