@@ -14,7 +14,8 @@ from paysift.sources import store
 #: Bytes of text that one block of documents holds on average.
 BLOCK_BYTES = 32 << 20
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_LAST_ID = (1 << 63) - 1
+#: Where rows without an id stand.
+LAST_ID = (1 << 63) - 1
 
 
 @contextmanager
@@ -60,7 +61,7 @@ def block_count(docs: DataFrame, text_col: str = "text", block_bytes: int = BLOC
 
 def id_order(id_col: str = "doc_id") -> Column:
     """The integer that orders documents; rows without an id come last."""
-    return F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
 
 
 def lower_ascii(text: Column) -> Column:
