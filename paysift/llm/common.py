@@ -67,3 +67,9 @@ def id_order(id_col: str = "doc_id") -> Column:
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case, every other character unchanged."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def plain_words(text: Column) -> Column:
+    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case; none for null."""
+    spaced = F.trim(F.regexp_replace(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    return F.when(F.length(spaced) > 0, F.split(spaced, " ")).otherwise(F.array().cast("array<string>"))

@@ -24,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.common import LAST_ID, Stages, id_order
@@ -147,11 +147,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     links) and kept (whether the row has that id).  Rows that share an id and a
     text get the same answer; a null id stands after all others.
     """
+    found = _grouped(docs, words, percent, id_col, text_col)
+    keys = docs.select(F.col(id_col).alias("id"), id_order(id_col).alias("doc"), F.hash(F.coalesce(text_col, F.lit(""))).alias("tag"))
+    return (keys.join(found, ["doc", "tag"])
+            .select(F.col("id").alias(id_col), "n_shingles",
+                    F.when(F.col("component") == LAST_ID, None).otherwise(F.col("component")).alias("component_id"),
+                    (F.col("doc") == F.col("component")).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """`docs` with one document of each group of near duplicates, and one of each repeated row."""
+    kept = _grouped(docs, words, percent, id_col, text_col).filter("doc = component").select(
+        F.col("doc").alias("_doc"), F.col("tag").alias("_tag"))
+    rows = docs.select("*", id_order(id_col).alias("_doc"), F.hash(F.coalesce(text_col, F.lit(""))).alias("_tag")).join(kept, ["_doc", "_tag"])
+    first = F.row_number().over(Window.partitionBy("_doc", "_tag").orderBy("_doc"))
+    return rows.withColumn("_place", first).filter("_place = 1").select(*docs.columns)
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc, tag, n_shingles, component) for each distinct id and text; tag is a hash of the text."""
     spark = docs.sparkSession
     ship_package(spark)
     stages = Stages(spark, "near_duplicates")
-    rows = (docs.select(F.col(id_col).alias("id"), id_order(id_col).alias("doc"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("tag", F.hash("text")))
+    rows = (docs.select(id_order(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("tag", F.hash("text")))
     sketches = stages.write(rows.select("doc", "tag", "text").mapInArrow(_sketches(words), _SKETCH), "sketches")
     node = F.struct("doc", "tag")
     sets = stages.write(sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min(node).alias("node")), "sets")
@@ -179,9 +198,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     answer = rooted.join(least, "root").select("digest", "component")
     digests = sketches.select("doc", "tag", "n_shingles", "digest").dropDuplicates(["doc", "tag"])
     component = F.coalesce("component", "doc")
-    result = digests.join(answer, "digest", "left").select("doc", "tag", "n_shingles", component.alias("component"))
-    return (rows.select("id", "doc", "tag").join(result, ["doc", "tag"])
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("component") == LAST_ID, None).otherwise(F.col("component")).alias("component_id"),
-                    (F.col("doc") == F.col("component")).alias("kept")))
-
+    return digests.join(answer, "digest", "left").select("doc", "tag", "n_shingles", component.alias("component"))
