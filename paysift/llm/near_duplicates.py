@@ -7,11 +7,12 @@ coordinate is filled whatever the set's size, and the share of equal coordinates
 of two sketches concentrates around their Jaccard similarity.
 
 Documents with equal sets become one node.  Nodes whose sketches agree in a band
-share a bucket.  Each member is compared with its bucket's first node, so a
-bucket of n documents costs n comparisons; linked nodes become components.
-Members that ended in different components of one bucket are then compared with
-each other, so no link that the bands propose is left untested.  Every link is
-confirmed on the full shingle sets of the texts.
+share a bucket.  Each member is compared with its bucket's most central node (the
+one that shares the most buckets), so a bucket of n documents costs n comparisons;
+linked nodes become components.  Only members that ended in different components
+of one bucket are then compared with each other, unless their sketches agree in
+so few coordinates that a link is ruled out (four standard deviations).  Every
+link is confirmed on the full shingle sets of the texts.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case.  A text with fewer words than a shingle is one shingle; texts that are null
@@ -36,7 +37,7 @@ from paysift.session import ship_package
 BANDS, ROWS = 25, 5
 _SIZE = BANDS * ROWS
 _U = np.uint64
-_SKETCH = "doc long, tag int, n_shingles long, digest binary, bands array<long>"
+_SKETCH = "doc long, tag int, n_shingles long, digest binary, bands array<long>, marks array<tinyint>"
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -66,15 +67,18 @@ def sketch(items: np.ndarray, size: int = _SIZE) -> np.ndarray:
 def _sketches(words: int):
     def run(batches):
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, marks = [], [], [], []
             for text in texts(batch.column("text")):
                 items = shingles(text, words)
                 sizes.append(len(items))
                 digests.append(blake2b(items.tobytes(), digest_size=16).digest())
-                bands.append(band_keys(sketch(items)) if len(items) else None)
+                own = sketch(items) if len(items) else None
+                bands.append(None if own is None else band_keys(own))
+                marks.append(None if own is None else own.astype(np.uint8).view(np.int8))
             made = {"doc": batch.column("doc"), "tag": batch.column("tag"), "n_shingles": sizes, "digest": digests}
             t = table(made, "doc long, tag int, n_shingles long, digest binary")
-            yield from t.append_column("bands", pa.array(bands, pa.list_(pa.int64()))).to_batches()
+            yield from (t.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
+                        .append_column("marks", pa.array(marks, pa.list_(pa.int8()))).to_batches())
     return run
 
 
@@ -104,13 +108,23 @@ def _confirmed(words: int, percent: int):
     return run
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int, stages: Stages, name: str) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets are similar enough."""
-    node = F.struct("doc", "tag")
-    of = lambda side: docs.select(node.alias(side), F.col("text").alias(f"text_{side}")).dropDuplicates([side])
-    both = pairs.join(of("b"), "b").join(of("a"), "a")
+    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    held = stages.write(docs.select(F.struct("doc", "tag").alias("node"), "text").join(named, "node", "left_semi")
+                        .dropDuplicates(["node"]), f"{name}_texts")
+    of = lambda side: held.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
+    both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b")
     kind = "struct<doc:long,tag:int>"
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(words, percent), f"a {kind}, b {kind}")
+    links = stages.write(both.mapInArrow(_confirmed(words, percent), f"a {kind}, b {kind}"), name)
+    stages.drop(f"{name}_texts")
+    return links
+
+
+def least_agreement(percent: int) -> int:
+    """Equal coordinates below which a pair at `percent` similarity lies by four standard deviations."""
+    p = percent / 100
+    return int(_SIZE * p - 4 * (_SIZE * p * (1 - p)) ** 0.5)
 
 
 def components(links: DataFrame, stages: Stages, name: str) -> DataFrame:
@@ -175,21 +189,29 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     node = F.struct("doc", "tag")
     sets = stages.write(sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min(node).alias("node")), "sets")
     leads = sketches.select("digest", node.alias("node"), "bands").join(sets, ["digest", "node"]).dropDuplicates(["digest"])
-    buckets = stages.write(leads.select("node", F.explode("bands").alias("band")), "buckets")
-    firsts = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1").select("band", "a")
-    tried = stages.write(buckets.join(firsts, "band").filter("a != node").select("a", F.col("node").alias("b")).distinct(), "tried")
-    links = stages.write(_confirm(tried, rows, words, percent), "links")
+    buckets = stages.write(leads.select("node", F.explode("bands").alias("band")), "all_buckets")
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stages.write(buckets.join(sizes, "band"), "buckets")
+    stages.drop("all_buckets")
+    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = shared.join(weight, "node").groupBy("band").agg(F.min(F.struct(-F.col("weight"), "node")).getField("node").alias("a"))
+    tried = stages.write(shared.join(centres, "band").filter("a != node").select("a", F.col("node").alias("b")).distinct(), "tried")
+    links = _confirm(tried, rows, words, percent, stages, "links")
     found = components(links, stages, "first")
 
     # buckets whose members fell into several components: test what the first comparison left open
-    placed = (buckets.join(tried.select(F.col("a").alias("node")).union(tried.select("b")).distinct(), "node")
-              .join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")))
+    placed = shared.join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r != s").select("band")
-    open_ = stages.write(placed.join(split, "band"), "open")
-    other = open_.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    more = (open_.withColumnRenamed("node", "a").join(other, "band").filter("root != root_b and a < b")
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    late = stages.write(_confirm(more, rows, words, percent), "late_links")
+    marks = sketches.select(F.struct("doc", "tag").alias("node"), "n_shingles", "marks").dropDuplicates(["node"])
+    left = stages.write(placed.join(split, "band").join(marks, "node"), "open")
+    right = left.select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n_shingles", "marks")])
+    agreeing = F.size(F.filter(F.zip_with("marks", "marks_b", lambda x, y: x == y), lambda x: x))
+    possible = ((F.col("root") != F.col("root_b")) & (F.col("node") < F.col("node_b"))
+                & (100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b"))
+                & (agreeing >= least_agreement(percent)))
+    more = left.join(right, (left["band"] == right["band"]) & possible).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+    done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    late = _confirm(stages.write(more.join(done, ["a", "b"], "left_anti"), "untried"), rows, words, percent, stages, "late_links")
     if not late.isEmpty():
         found = components(links.union(late), stages, "all")
 
