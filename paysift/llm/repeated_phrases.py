@@ -69,7 +69,14 @@ def repeated_windows(passages: list[bytes], places: list[tuple[int, int]], windo
 
 def _match(window: int):
     def run(passages: pa.Array, key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        # alone with its key, a passage can only repeat itself, and then it has fewer different words than window starts
+        by_key, counts = np.unique(key, return_inverse=True, return_counts=True)[1:]
+        words = passages.to_pylist()
+        open_ = np.array([n > 1 or len(set(ws := p.split(b" "))) <= len(ws) - window for n, p in zip(counts[by_key].tolist(), words)], bool)
         order = np.argsort(key, kind="stable")
+        order = order[open_[order]]
+        if not len(order):
+            return (np.zeros(0, np.int64),) * 3
         edges = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1], [True])))
         rows, found = [], []
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -78,7 +85,7 @@ def _match(window: int):
                 shard = np.concatenate(rows)
                 rows = []
                 places = list(zip(doc[shard].tolist(), start[shard].tolist()))
-                hits = repeated_windows(passages.take(pa.array(shard)).to_pylist(), places, window)
+                hits = repeated_windows([words[i] for i in shard.tolist()], places, window)
                 if hits:
                     n, at = np.array(hits, np.int64).T
                     found.append((shard[n], at))
