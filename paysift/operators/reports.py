@@ -45,7 +45,7 @@ def dataset_summary(raw: DataFrame) -> DataFrame:
          .crossJoin(_median_row(raw)))
     return s.select(
         "total_transactions", "total_fraud",
-        round_half_away(F.lit(100.0) * F.col("total_fraud") / F.col("total_transactions"), 2)
+        round_half_away(F.try_divide(F.lit(100.0) * F.col("total_fraud"), F.col("total_transactions")), 2)
         .alias("fraud_rate"),
         "first_txn", "last_txn", "unique_senders", "unique_receivers",
         round_half_away("avg_amount", 2).alias("avg_amount"),
@@ -68,7 +68,7 @@ def executive_summary(processed: DataFrame) -> DataFrame:
     s = (base.crossJoin(_distinct_row(processed, {"sender_upi_id": "unique_senders"}))
          .crossJoin(_median_row(processed)))
     return s.select("total_transactions", "total_value", "avg_amount", "median_amount", "fraud_count",
-                    (F.lit(100.0) * F.col("fraud_count") / F.col("total_transactions")).alias("fraud_rate_pct"),
+                    F.try_divide(F.lit(100.0) * F.col("fraud_count"), F.col("total_transactions")).alias("fraud_rate_pct"),
                     "fraud_value", "unique_senders", "first_date", "last_date")
 
 
@@ -104,7 +104,7 @@ def overview_kpis(processed: DataFrame) -> DataFrame:
     return processed.agg(
         F.count("*").alias("total_transactions"),
         (F.sum("amount") / F.lit(1e7)).alias("total_value_crore"),
-        (F.lit(100.0) * F.count_if(_fraud()) / F.count("*")).alias("fraud_pct"),
+        F.try_divide(F.lit(100.0) * F.count_if(_fraud()), F.count("*")).alias("fraud_pct"),
         F.avg("amount").alias("avg_amount"),
         (F.coalesce(F.sum(F.when(_fraud(), F.col("amount"))), F.lit(0.0)) / F.lit(1e5)).alias("fraud_value_lakh"),
     )
@@ -322,7 +322,7 @@ def market_kpis(market: DataFrame) -> DataFrame:
 
 def annual_fraud_series(annual: DataFrame, processed: DataFrame) -> DataFrame:
     """Reported fraud per fiscal year, beside the payment data's own fraud percent."""
-    pct = processed.agg(round_half_away(F.lit(100.0) * F.count_if(_fraud()) / F.count("*"), 2)
+    pct = processed.agg(round_half_away(F.try_divide(F.lit(100.0) * F.count_if(_fraud()), F.count("*")), 2)
                         .alias("dataset_fraud_pct"))
     return (annual.select("fiscal_year", "total_fraud_cases", "total_fraud_amount_crores")
             .crossJoin(F.broadcast(pct))

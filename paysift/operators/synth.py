@@ -258,25 +258,21 @@ def rekey_by_time(df: DataFrame, prefix: str = "UPI") -> DataFrame:
     """Order all rows by time and set transaction_id = prefix + yyyyMMdd + 0-based position
     (at least 6 digits).
 
-    Positions come from a distributed index: rows are range-partitioned on the
-    full ordering key (time plus tie-breaking columns, nearly unique, so even a
-    burst of rows in one minute is split across tasks), sorted within each
-    partition, and numbered by partition offset (a prefix sum over the small
-    per-partition counts) plus the row's place in its partition.
+    Rows are numbered within their minute, and each minute starts at the number of
+    rows before it, a prefix sum over one count for each minute.  Nothing depends
+    on how the rows are partitioned, so a recomputed task gives the same numbers.
     """
-    order = [F.col("timestamp"), F.col("transaction_id"), F.col("sender_upi_id"), F.col("amount"),
-             F.col("fraud_type")]
-    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    d = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-         .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
-    parts = d.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
-    parts = parts.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    pos = F.col("_off") + F.col("_mid") - F.col("_first")
-    return (d.join(F.broadcast(parts.select("_part", "_off", "_first")), "_part")
+    minute = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd HH:mm"), F.lit(""))
+    order = [F.col(c) for c in ("timestamp", "transaction_id", "sender_upi_id", "amount", "fraud_type")]
+    d = df.withColumn("_minute", minute)
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (d.groupBy("_minute").agg(F.count("*").alias("_n"))
+              .select("_minute", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    within = F.row_number().over(Window.partitionBy("_minute").orderBy(*order, F.xxhash64(*df.columns)))
+    return (d.withColumn("_place", within).join(starts, "_minute")
             .withColumn("transaction_id", F.concat(F.lit(prefix), F.date_format("timestamp", "yyyyMMdd"),
-                                                   F.format_string("%06d", pos)))
-            .drop("_part", "_mid", "_off", "_first"))
+                                                   F.format_string("%06d", F.col("_start") + F.col("_place") - 1)))
+            .drop("_minute", "_place", "_start"))
 
 
 def inject_fraud_patterns(clean: DataFrame, num_fraud: int | None = None, seed: int = 42) -> DataFrame:

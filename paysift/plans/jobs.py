@@ -12,7 +12,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import schemas
@@ -100,7 +100,10 @@ def run_named_queries(spark: SparkSession, tables_dir: str, register: bool = Tru
     def run(item):
         name, q = item
         try:
-            return name, "ok", q(raw).count()
+            # every column is computed, so an error in any of them counts
+            seen = Observation()
+            q(raw).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+            return name, "ok", seen.get["n"]
         except Exception:  # a failing query is reported and the rest still run
             return name, "failed", None
 
@@ -364,7 +367,7 @@ def refresh_fraud_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     flagged = _flagged(spark, tables_dir)
     idx = _index(flagged)
-    base = _out(spark, "fraud_index_versions")
+    base = _out(spark, "fraud_index")
     folder = store.next_version_path(spark, base)
     n = 0
     if idx.fitted:
@@ -381,7 +384,7 @@ def similarity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     processed = stages.processed(spark, tables_dir)
     idx = _index(processed)
     flags = stages.materialize(similarity.similarity_flags(processed, idx), "similarity")
-    _write(processed.join(flags, "transaction_id", "left"), spark, "flagged_with_similarity")
+    _write(_flagged(spark, tables_dir).join(flags, "transaction_id", "left"), spark, "flagged_with_similarity")
     return flags
 
 
@@ -430,7 +433,7 @@ def sensitivity_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subset_did(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2FA effect on the whole processed table (no filters), capped at 100,000 sampled rows."""
+    """The 2FA effect on the whole processed table (no filters)."""
     return causal.subset_did(stages.processed(spark, tables_dir))
 
 
@@ -456,9 +459,15 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- labelled data
 
 def synth_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate as many synthetic payments as the payment table holds, from a spec fitted to it."""
+    """As many synthetic payments as the payment table holds, from a spec fitted to it, with
+    the six labelled fraud patterns added."""
     spec = synth.spec_from_payments(read_table(spark, tables_dir, "payments"))
-    return synth.synth_transactions(spark, spec)
+    return synth.inject_fraud_patterns(synth.synth_transactions(spark, spec))
+
+
+def capped_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A uniform sample of exactly 100,000 processed payments (all of them if there are fewer)."""
+    return causal.capped_sample(stages.processed(spark, tables_dir))
 
 
 def inject_fraud_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
