@@ -24,6 +24,7 @@ ORDER = 4
 UNKNOWN = "und"
 #: Characters of labelled text for each language that the model is fitted on.
 SAMPLE_CHARS = 3_000_000
+GROUP_CHARS = 2 << 20
 _EDGE, _DISCOUNT = "\u0002", 0.75
 _CACHE_WORDS = 300_000
 _U = np.uint64
@@ -139,14 +140,12 @@ class Identifier:
         self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
         self.scores = np.concatenate([self.scores, scores])
 
-    def __call__(self, text: str | None) -> tuple[str, float, float, bool]:
-        words = (text or "").lower().split()
-        try:
-            rows = list(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            rows = list(map(self.known.__getitem__, words))
-        total = self.scores[rows].sum(axis=0)
+    def __call__(self, texts: list[str | None]) -> list[tuple[str, float, float, bool]]:
+        words = [(t or "").lower().split() for t in texts]
+        self._learn({w for ws in words for w in ws})
+        return [self._judge(self.scores[list(map(self.known.__getitem__, ws))].sum(axis=0)) for ws in words]
+
+    def _judge(self, total: np.ndarray) -> tuple[str, float, float, bool]:
         if not total[-1]:
             return UNKNOWN, 0.0, 0.0, True
         bits = -total[:-1] / total[-1]
@@ -170,7 +169,10 @@ def identify(spark, model: Model, text: Column) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         found = Identifier(shared.value)
         for batch in batches:
-            yield pd.DataFrame([found(x) for x in batch], columns=["language", "score", "bits_per_char", "rejected"])
+            # texts are scored in groups of bounded length, whose new words are learnt together
+            group = (batch.fillna("").str.len().cumsum() // GROUP_CHARS).to_numpy()
+            rows = [r for _, texts in batch.groupby(group, sort=False) for r in found(texts.tolist())]
+            yield pd.DataFrame(rows, columns=["language", "score", "bits_per_char", "rejected"])
 
     return run(text)
 
