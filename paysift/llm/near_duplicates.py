@@ -10,9 +10,10 @@ Documents with equal sets become one node.  Nodes whose sketches agree in a band
 share a bucket.  Each member is compared with its bucket's most central node (the
 one that shares the most buckets), so a bucket of n documents costs n comparisons;
 linked nodes become components.  Only members that ended in different components
-of one bucket are then compared with each other, unless their sketches agree in
-so few coordinates that a link is ruled out (four standard deviations).  Every
-link is confirmed on the full shingle sets of the texts.
+of one bucket are then compared with each other, unless a link is ruled out:
+because too many of their shingles stand in no other document that is still open,
+or because their sketches agree in too few coordinates (four standard deviations).
+Every link is confirmed on the full shingle sets of the texts.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case.  A text with fewer words than a shingle is one shingle; texts that are null
@@ -121,6 +122,24 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int, stages
     return links
 
 
+def _items(words: int):
+    def run(batches):
+        for batch in batches:
+            for doc, tag, text in zip(batch.column("doc").to_pylist(), batch.column("tag").to_pylist(), texts(batch.column("text"))):
+                items = shingles(text, words).view(np.int64)
+                made = {"doc": np.full(len(items), doc), "tag": np.full(len(items), tag, np.int32), "shingle": items}
+                yield from table(made, "doc long, tag int, shingle long").to_batches(1 << 16)
+    return run
+
+
+def _own_shingles(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(node, own): how many shingles of each of the nodes stand in no other one of them."""
+    held = docs.withColumn("node", F.struct("doc", "tag")).join(nodes, "node", "left_semi").dropDuplicates(["doc", "tag"])
+    single = (held.select("doc", "tag", "text").mapInArrow(_items(words), "doc long, tag int, shingle long")
+              .groupBy("shingle").agg(F.count("*").alias("n"), F.max("doc").alias("doc"), F.max("tag").alias("tag")).filter("n = 1"))
+    return single.groupBy("doc", "tag").agg(F.count("*").alias("own")).select(F.struct("doc", "tag").alias("node"), "own")
+
+
 def least_agreement(percent: int) -> int:
     """Equal coordinates below which a pair at `percent` similarity lies by four standard deviations."""
     p = percent / 100
@@ -202,14 +221,20 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     # buckets whose members fell into several components: test what the first comparison left open
     placed = shared.join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r != s").select("band")
-    marks = sketches.select(F.struct("doc", "tag").alias("node"), "n_shingles", "marks").dropDuplicates(["node"])
-    left = stages.write(placed.join(split, "band").join(marks, "node"), "open")
-    right = left.select("band", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n_shingles", "marks")])
+    undecided = stages.write(placed.join(split, "band"), "open")
+    own = stages.write(_own_shingles(undecided.select("node").distinct(), rows, words), "own_shingles")
+    marks = sketches.select(F.struct("doc", "tag").alias("node"), "n_shingles", "marks", "bands").dropDuplicates(["node"])
+    left = (undecided.join(marks.join(own, "node", "left"), "node")
+            .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own"))
+    right = left.select(*[F.col(c).alias(f"{c}_b") for c in left.columns])
     agreeing = F.size(F.filter(F.zip_with("marks", "marks_b", lambda x, y: x == y), lambda x: x))
+    most = F.least("common", "common_b")
+    # a pair that shares several buckets is taken in the first of them
     possible = ((F.col("root") != F.col("root_b")) & (F.col("node") < F.col("node_b"))
-                & (100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b"))
-                & (agreeing >= least_agreement(percent)))
-    more = left.join(right, (left["band"] == right["band"]) & possible).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+                & (100 * most >= percent * (F.col("n_shingles") + F.col("n_shingles_b") - most))
+                & (agreeing >= least_agreement(percent))
+                & (F.array_intersect("bands", "bands_b")[0] == F.col("band")))
+    more = left.join(right, (F.col("band") == F.col("band_b")) & possible).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     late = _confirm(stages.write(more.join(done, ["a", "b"], "left_anti"), "untried"), rows, words, percent, stages, "late_links")
     if not late.isEmpty():
