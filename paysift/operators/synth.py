@@ -110,6 +110,32 @@ def synth_accounts(spark: SparkSession, spec: PaymentSpec, seed: int = 42) -> Da
             .withColumn("upi_id", F.concat(name, F.lit("@"), handle)))
 
 
+def accounts_like(cleaned: DataFrame, users: int = 50_000, merchants: int = 8_000, seed: int = 42) -> DataFrame:
+    """Made-up users and merchants whose banks and home cities are spread as among real accounts.
+
+    Every sender counts once, with the bank and city of its earliest payment; a
+    user's bank and city are drawn independently.  A merchant has no home city,
+    and any receiving bank is equally likely.  The same seed gives the same table.
+    """
+    spark = cleaned.sparkSession
+    senders = cleaned.groupBy("sender_upi_id").agg(
+        F.min_by(F.struct("sender_bank", "city"), F.struct("timestamp", "transaction_id")).alias("s")).select("s.*")
+    receiving = _weights(cleaned.select("receiver_bank").distinct(), "receiver_bank")
+
+    def made(kind: str, n: int, cycle: int, banks: dict, cities: dict) -> DataFrame:
+        key = F.concat(F.lit(f"{kind}:"), F.col("id").cast("string"))
+        name = F.translate(F.substring(F.md5(F.concat(F.lit(f"{seed}:name:"), key)), 1, 7), "0123456789", "ghijklmnop")
+        return (spark.range(n).select(F.lit(kind).alias("kind"), F.col("id").alias("account_no"), name.alias("name"),
+                                      _pick(hash_uniform(key, "bank", seed), banks).cast("string").alias("bank"),
+                                      _pick(hash_uniform(key, "city", seed), cities).cast("string").alias("home_city"))
+                .withColumn("upi_id", F.concat("name", (F.col("account_no") % cycle).cast("string"), F.lit("@"),
+                                               F.lower(F.regexp_replace("bank", "[^A-Za-z]", "")))))
+
+    both = made("user", users, 10_000, _weights(senders, "sender_bank"), _weights(senders, "city")).union(
+        made("merchant", merchants, 1_000, receiving, {}))
+    return both.select("kind", "account_no", "upi_id", "bank", "home_city")
+
+
 def synth_transactions(spark: SparkSession, spec: PaymentSpec, seed: int = 42) -> DataFrame:
     """`spec.rows` unlabelled payments: uniform sender and day, weighted hour, type,
     status and device; P2P pays a user, other types a merchant; capped log-normal

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.operators import (causal, cleaning, detect, features, forest, named_queries, reports,
+from paysift.operators import (causal, cleaning, detect, features, forest, investigate, named_queries, reports,
                                scoring, similarity, stats, synth)
 from paysift.plans import stages
 from paysift.session import workspace
@@ -54,6 +54,30 @@ def _index(processed: DataFrame) -> similarity.FraudIndex:
     return idx
 
 
+def _index_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the index versions of these input files stand."""
+    key = store.files_signature(spark, [stages.table_path(tables_dir, "payments")])
+    return _out(spark, "fraud_index", f"{key}-{stages.code_fingerprint()}")
+
+
+def _store_index(rows: DataFrame, base: str) -> str:
+    """Fit the index on these rows and store it as a new version; its marker, written last, makes it current."""
+    spark = rows.sparkSession
+    idx = similarity.build_fraud_index(rows)
+    folder = store.next_version_path(spark, base)
+    if idx.fitted:
+        similarity.save_index(idx, folder)
+    store.mark_complete(spark, folder)
+    return folder
+
+
+def stored_index(spark: SparkSession, tables_dir: str) -> similarity.FraudIndex:
+    """The latest complete index of these input files, built first if there is none."""
+    base = _index_folder(spark, tables_dir)
+    folder = store.latest_version_path(spark, base) or _store_index(stages.processed(spark, tables_dir), base)
+    return similarity.load_index(spark, folder)
+
+
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.materialize(causal.causal_panel(stages.processed(spark, tables_dir)), "causal_panel")
 
@@ -348,41 +372,27 @@ def executive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fraud_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and store the similarity index; returns its vector table."""
-    idx = _index(stages.processed(spark, tables_dir))
-    if not idx.fitted:
-        return spark.createDataFrame([], "transaction_id string, vector array<double>, amount double, "
-                                         "fraud_type string, city string, bank string, "
-                                         "timestamp timestamp_ntz, transaction_type string")
-    folder = store.next_version_path(spark, _out(spark, "fraud_index"))
-    similarity.save_index(idx, folder)
-    store.mark_complete(spark, folder)
-    return spark.read.parquet(f"{folder}/vectors")
+    idx = similarity.load_index(spark, _store_index(stages.processed(spark, tables_dir), _index_folder(spark, tables_dir)))
+    if idx.fitted:
+        return idx.vectors
+    return spark.createDataFrame([], "transaction_id string, vector array<double>, amount double, "
+                                     "fraud_type string, city string, bank string, "
+                                     "timestamp timestamp_ntz, transaction_type string")
 
 
 def refresh_fraud_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refit the index from the latest flagged rows into a new version folder.
+    """Refit the index from the latest flagged rows as a new version and count its frauds.
 
-    The version is written completely before its marker file makes it current,
-    so readers keep using the previous version until then.
+    Searches and scoring read the previous version until the new one is complete.
     """
-    flagged = _flagged(spark, tables_dir)
-    idx = _index(flagged)
-    base = _out(spark, "fraud_index")
-    folder = store.next_version_path(spark, base)
-    n = 0
-    if idx.fitted:
-        similarity.save_index(idx, folder)
-        n = spark.read.parquet(f"{folder}/vectors").count()
-    report = spark.createDataFrame([(n,)], "indexed_frauds bigint")
-    report.coalesce(1).write.mode("overwrite").parquet(f"{folder}/report")
-    store.mark_complete(spark, folder)  # last: only now does the new version become current
-    return report
+    idx = similarity.load_index(spark, _store_index(_flagged(spark, tables_dir), _index_folder(spark, tables_dir)))
+    return spark.createDataFrame([(idx.vectors.count() if idx.fitted else 0,)], "indexed_frauds bigint")
 
 
 def similarity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every processed row by closeness to its five nearest frauds; rewrite the flagged table."""
     processed = stages.processed(spark, tables_dir)
-    idx = _index(processed)
+    idx = stored_index(spark, tables_dir)
     flags = stages.materialize(similarity.similarity_flags(processed, idx), "similarity")
     _write(_flagged(spark, tables_dir).join(flags, "transaction_id", "left"), spark, "flagged_with_similarity")
     return flags
@@ -392,12 +402,11 @@ def similar_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most similar known frauds of every raw transaction ID that survives cleaning."""
     processed = stages.processed(spark, tables_dir)
     ids = read_table(spark, tables_dir, "payments").select("transaction_id")
-    return similarity.similar_by_id(processed, _index(processed), ids, k=5)
+    return similarity.similar_by_id(processed, stored_index(spark, tables_dir), ids, k=5)
 
 
 def knn_probe_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    processed = stages.processed(spark, tables_dir)
-    return similarity.knn_probe_vectors(read_table(spark, tables_dir, "probe_vectors"), _index(processed))
+    return similarity.knn_probe_vectors(read_table(spark, tables_dir, "probe_vectors"), stored_index(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- causal study
@@ -452,8 +461,24 @@ def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    idx = _index(stages.processed(spark, tables_dir))
-    return scoring.score_batch(read_table(spark, tables_dir, "score_requests"), idx)
+    return scoring.score_batch(read_table(spark, tables_dir, "score_requests"), stored_index(spark, tables_dir))
+
+
+def request_similar_frauds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three known frauds most like each valid request, as evidence behind its score."""
+    return scoring.similar_frauds(read_table(spark, tables_dir, "score_requests"), stored_index(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- investigation
+
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of accounts tied together by fraudulent person-to-person payments."""
+    return investigate.fraud_rings(stages.processed(spark, tables_dir), stages.materialize)
+
+
+def control_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five fraud controls would have stopped among past payments."""
+    return investigate.control_backtest(stages.processed(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- labelled data
@@ -465,6 +490,11 @@ def synth_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synth.inject_fraud_patterns(synth.synth_transactions(spark, spec))
 
 
+def synth_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """50,000 users and 8,000 merchants with the banks and cities of the real senders."""
+    return synth.accounts_like(stages.cleaned(spark, tables_dir))
+
+
 def capped_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A uniform sample of exactly 100,000 processed payments (all of them if there are fewer)."""
     return causal.capped_sample(stages.processed(spark, tables_dir))
