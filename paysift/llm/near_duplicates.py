@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.graph import components
 from paysift.llm.common import LAST_ID, Stages, id_order
 from paysift.llm.recurring import table, texts
 from paysift.llm.sequences import kgram_hashes, mixed, word_bounds, word_hashes
@@ -146,32 +147,6 @@ def least_agreement(percent: int) -> int:
     return int(_SIZE * p - 4 * (_SIZE * p * (1 - p)) ** 0.5)
 
 
-def components(links: DataFrame, stages: Stages, name: str) -> DataFrame:
-    """(node, root) for every node of the undirected links (a, b); roots are shared within a component.
-
-    Each round, every node joins the neighbour that a fresh hash puts first, and
-    the links are redrawn between the joined nodes.  The number of links shrinks
-    geometrically, also along chains, until none is left.
-    """
-    edges = links.select("a", "b")
-    member = stages.write(edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-                          .withColumn("root", F.col("node")), f"{name}_members_0")
-    turn = 0
-    while not edges.isEmpty():
-        turn += 1
-        both = edges.union(edges.select("b", "a"))
-        rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("node"))
-        joined = stages.write(both.groupBy("a").agg(F.min(rank("b")).alias("best"))
-                              .select("a", F.least("best", rank("a")).getField("node").alias("to")), f"{name}_joined_{turn}")
-        edges = stages.write(edges.join(joined, "a").select(F.col("to").alias("x"), "b")
-                             .join(joined.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
-                             .filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
-                             f"{name}_links_{turn}")
-        member = stages.write(member.join(joined.withColumnRenamed("a", "root"), "root", "left")
-                              .select("node", F.coalesce("to", "root").alias("root")), f"{name}_members_{turn}")
-    return member
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `percent` or more.
@@ -216,7 +191,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     centres = shared.join(weight, "node").groupBy("band").agg(F.min(F.struct(-F.col("weight"), "node")).getField("node").alias("a"))
     tried = stages.write(shared.join(centres, "band").filter("a != node").select("a", F.col("node").alias("b")).distinct(), "tried")
     links = _confirm(tried, rows, words, percent, stages, "links")
-    found = components(links, stages, "first")
+    found = components(links, stages.write, "first")
 
     # buckets whose members fell into several components: test what the first comparison left open
     placed = shared.join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
@@ -238,7 +213,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     late = _confirm(stages.write(more.join(done, ["a", "b"], "left_anti"), "untried"), rows, words, percent, stages, "late_links")
     if not late.isEmpty():
-        found = components(links.union(late), stages, "all")
+        found = components(links.union(late), stages.write, "all")
 
     rooted = sets.join(found, "node", "left").select("digest", F.col("node.doc").alias("first"), F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component"))
