@@ -3,7 +3,8 @@
 Documents are dealt to blocks of bounded size by their id.  Every run of windows
 (see `sequences`) has a key made from its content:
 
-1. each block lists its distinct keys, and keys seen twice anywhere are recurring;
+1. each block lists its distinct keys, and keys seen twice anywhere are recurring,
+   as are those of periodic runs, in which a window repeats itself;
 2. each block cuts the passages with recurring keys out of its texts; of equal
    passages only the earliest stays in question, the others are settled at once,
    so a passage that a third of all documents hold leaves a block once;
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.common import Stages, block_count, id_order
-from paysift.llm.sequences import merged_spans, window_runs
+from paysift.llm.sequences import merged_spans, self_repeating, window_runs
 from paysift.session import ship_package
 
 _KEYS = "key long, block int, many boolean"
@@ -83,7 +84,12 @@ def _block_keys(rule: Rule):
         keys: dict[int, list[np.ndarray]] = defaultdict(list)
         for batch in batches:
             for block, text in zip(batch.column("block").to_pylist(), texts(batch.column("text"))):
-                keys[block].append(window_runs(rule.cut(text)[0], rule.window, rule.gram)[0])
+                symbols = rule.cut(text)[0]
+                found, _, length = window_runs(symbols, rule.window, rule.gram)
+                keys[block].append(found)
+                if rule.within_document and len(found):
+                    # a run that repeats itself counts twice
+                    keys[block].append(found[self_repeating(symbols, rule.window, length)])
         for block, found in keys.items():
             distinct, counts = np.unique(np.concatenate(found), return_counts=True)
             yield from table({"key": distinct.view(np.int64), "block": np.full(len(distinct), block, np.int32),

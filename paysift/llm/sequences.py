@@ -111,6 +111,15 @@ def window_runs(symbols: np.ndarray, window: int, k: int) -> tuple[np.ndarray, n
     return keys[change], change, lengths
 
 
+def self_repeating(symbols: np.ndarray, window: int, lengths: np.ndarray) -> np.ndarray:
+    """The runs (given by their numbers of starts) in which some window occurs twice."""
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    hashes = kgram_hashes(symbols, window)
+    order = np.argsort(hashes, kind="stable")
+    before, after = order[:-1], order[1:]
+    return np.unique(run[after[(hashes[before] == hashes[after]) & (run[before] == run[after])]])
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open intervals as maximal, disjoint ones."""
     if not len(starts):

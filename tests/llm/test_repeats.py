@@ -73,6 +73,12 @@ def test_repeated_phrases(spark):
         assert got == phrases_expected(rows)
 
 
+def test_periodic_text_that_stands_nowhere_else(spark):
+    rows = [(1, "one " * 25 + "two " * 45 + "end", 0), (2, " ".join(f"w{i}" for i in range(50)), 0), (3, "a b c " * 9, 0)]
+    got = {r[0]: tuple(r[1:]) for r in drop_repeated_phrases(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == phrases_expected(rows) and got[1][1] > 0 and got[3][1] > 0
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_shared_bytes(empty).count() == 0 and drop_repeated_phrases(empty).count() == 0
