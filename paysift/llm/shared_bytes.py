@@ -25,9 +25,11 @@ _GRAM = 20
 _DIVERSE = -1
 
 
-def suffix_array(data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(symbols: np.ndarray, starts: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes `starts` (of `room` bytes each) and the common prefix of each with the one before.
 
+    symbols: positive, with a 0 after each passage, so a suffix that ends stands
+    before all that go on and never between two of them.
     Ranks of prefixes of 1, 2, 4, ... bytes are built by doubling; the same ranks
     then give the common-prefix lengths.
     """
@@ -35,7 +37,7 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> tupl
     where = np.repeat(starts, 1)
     width = int(where.max()) + 2 * longest + 2
     rank = np.zeros(width, np.int64)
-    rank[:len(data)] = data.astype(np.int64) + 1
+    rank[:len(symbols)] = symbols
     levels, size = [rank], 1
     while size < longest:
         ahead = np.zeros_like(rank)
@@ -101,9 +103,10 @@ def _match(length: int):
         counts = sizes - length + 1
         piece = np.repeat(np.arange(len(rows)), counts)
         offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = ends[piece] + offset
-        order, common = suffix_array(data, starts, sizes[piece] - offset)
-        before = np.where(offset > 0, data[np.maximum(starts - 1, 0)].astype(np.int64), -1 - np.arange(len(starts)))
+        symbols = np.insert(data.astype(np.int64) + 1, ends[1:], 0)
+        starts = ends[piece] + piece + offset
+        order, common = suffix_array(symbols, starts, sizes[piece] - offset)
+        before = np.where(offset > 0, symbols[np.maximum(starts - 1, 0)], -1 - np.arange(len(starts)))
         groups = np.array(maximal_repeats(order, common, before, doc[rows][piece], length), np.int64).reshape(-1, 4)
         reps = groups[:, 1] - groups[:, 0] + 1
         within = np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps)

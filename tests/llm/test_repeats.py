@@ -66,6 +66,18 @@ def test_shared_bytes(spark):
         assert got == bytes_expected(rows)
 
 
+def test_shared_bytes_barely_long_enough(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("ab") for _ in range(n))
+    passage = letters(90)
+    rows = []
+    for doc in range(300):
+        cut = rng.randint(0, 35)
+        rows.append((doc, letters(rng.randint(0, 30)) + passage[cut:cut + rng.randint(48, 56)] + letters(rng.randint(0, 30)), 0))
+    got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in drop_shared_bytes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == bytes_expected(rows)
+
+
 def test_repeated_phrases(spark):
     for seed in range(3):
         rows = invented_texts(seed)
