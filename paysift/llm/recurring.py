@@ -79,6 +79,14 @@ def covered_by_earlier(codes: np.ndarray, doc: np.ndarray, start: np.ndarray, wi
     return later | ((doc == doc[lead]) & (start > start[lead])) if within_document else later
 
 
+def key_shards(key: np.ndarray, weight: np.ndarray, most: int) -> list[np.ndarray]:
+    """The rows in shards of about `most` weight; rows with one key stay together."""
+    order = np.argsort(key, kind="stable")
+    last = np.flatnonzero(np.append(key[order][1:] != key[order][:-1], True))
+    shard = np.cumsum(weight[order])[last] // most
+    return np.split(order, last[np.append(shard[1:] != shard[:-1], True)] + 1)[:-1]
+
+
 def _block_keys(rule: Rule):
     def run(batches):
         keys: dict[int, list[np.ndarray]] = defaultdict(list)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paysift.llm.common import Stages
-from paysift.llm.recurring import Rule, with_repeats_cut
+from paysift.llm.recurring import Rule, key_shards, with_repeats_cut
 from paysift.llm.sequences import word_bounds, word_hashes
 
 _GRAM = 8
@@ -73,17 +73,10 @@ def _match(window: int):
         by_key, counts = np.unique(key, return_inverse=True, return_counts=True)[1:]
         words = passages.to_pylist()
         open_ = np.array([n > 1 or len(set(ws := p.split(b" "))) <= len(ws) - window for n, p in zip(counts[by_key].tolist(), words)], bool)
-        order = np.argsort(key, kind="stable")
-        order = order[open_[order]]
-        if not len(order):
-            return (np.zeros(0, np.int64),) * 3
-        edges = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1], [True])))
-        rows, found = [], []
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            rows.append(order[a:b])
-            if sum(map(len, rows)) >= SHARD_PASSAGES or b == len(order):
-                shard = np.concatenate(rows)
-                rows = []
+        rows, found = np.flatnonzero(open_), []
+        if len(rows):
+            for part in key_shards(key[rows], np.ones(len(rows), np.int64), SHARD_PASSAGES):
+                shard = rows[part]
                 places = list(zip(doc[shard].tolist(), start[shard].tolist()))
                 hits = repeated_windows([words[i] for i in shard.tolist()], places, window)
                 if hits:

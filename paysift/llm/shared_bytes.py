@@ -15,14 +15,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paysift.llm.common import Stages
-from paysift.llm.recurring import Rule, with_repeats_cut
+from paysift.llm.recurring import Rule, key_shards, with_repeats_cut
 from paysift.llm.sequences import byte_symbols
 
 _GRAM = 20
 _DIVERSE = -1
+#: Bytes of passages in one suffix array, unless a single key has more.
+SHARD_BYTES = 1 << 20
 
 
 def suffix_array(symbols: np.ndarray, starts: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,33 +90,41 @@ def maximal_repeats(order: np.ndarray, common: np.ndarray, before: np.ndarray, o
     return found
 
 
+def shared_strings(parts: pa.Array, doc: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(passage, start, stop) of every repeat of `length` bytes or more that a smaller document holds too."""
+    ends = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, parts.offset * 4).astype(np.int64)
+    data = np.frombuffer(parts.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    sizes = np.diff(ends)
+    counts = sizes - length + 1
+    piece = np.repeat(np.arange(len(parts)), counts)
+    offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    symbols = np.insert(data.astype(np.int64) + 1, ends[1:], 0)
+    starts = ends[piece] + piece + offset
+    order, common = suffix_array(symbols, starts, sizes[piece] - offset)
+    before = np.where(offset > 0, symbols[np.maximum(starts - 1, 0)], -1 - np.arange(len(starts)))
+    groups = np.array(maximal_repeats(order, common, before, doc[piece], length), np.int64).reshape(-1, 4)
+    reps = groups[:, 1] - groups[:, 0] + 1
+    within = np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps)
+    suffix = order[np.repeat(groups[:, 0], reps) + within]
+    later = doc[piece[suffix]] > np.repeat(groups[:, 3], reps)
+    suffix, deep = suffix[later], np.repeat(groups[:, 2], reps)[later]
+    return piece[suffix], offset[suffix], offset[suffix] + deep
+
+
 def _match(length: int):
     def run(passages: pa.Array, key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
         # a passage alone with its key has nothing to be compared with
         by_key, counts = np.unique(key, return_inverse=True, return_counts=True)[1:]
         rows = np.flatnonzero(counts[by_key] > 1)
-        none = np.zeros(0, np.int64)
-        if not len(rows):
-            return none, none, none
-        parts = passages.take(pa.array(rows))
-        ends = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, parts.offset * 4).astype(np.int64)
-        data = np.frombuffer(parts.buffers()[2], np.uint8)[ends[0]:ends[-1]]
-        ends = ends - ends[0]
-        sizes = np.diff(ends)
-        counts = sizes - length + 1
-        piece = np.repeat(np.arange(len(rows)), counts)
-        offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        symbols = np.insert(data.astype(np.int64) + 1, ends[1:], 0)
-        starts = ends[piece] + piece + offset
-        order, common = suffix_array(symbols, starts, sizes[piece] - offset)
-        before = np.where(offset > 0, symbols[np.maximum(starts - 1, 0)], -1 - np.arange(len(starts)))
-        groups = np.array(maximal_repeats(order, common, before, doc[rows][piece], length), np.int64).reshape(-1, 4)
-        reps = groups[:, 1] - groups[:, 0] + 1
-        within = np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps)
-        suffix = order[np.repeat(groups[:, 0], reps) + within]
-        later = doc[rows][piece[suffix]] > np.repeat(groups[:, 3], reps)
-        suffix, deep = suffix[later], np.repeat(groups[:, 2], reps)[later]
-        return rows[piece[suffix]], offset[suffix], offset[suffix] + deep
+        found = [(np.zeros(0, np.int64),) * 3]
+        if len(rows):
+            sizes = pc.binary_length(passages).to_numpy().astype(np.int64)[rows]
+            for part in key_shards(key[rows], sizes, SHARD_BYTES):
+                shard = rows[part]
+                n, a, b = shared_strings(passages.take(pa.array(shard)), doc[shard], length)
+                found.append((shard[n], a, b))
+        return tuple(np.concatenate(x) for x in zip(*found))
     return run
 
 
