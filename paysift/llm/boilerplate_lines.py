@@ -6,8 +6,9 @@ mean number of lines a page divided by `ratio` such lines, however many pages it
 has.  Pages are counted by partial sums, so a host with a third of all pages
 costs no single task.
 
-Null texts stay null, rows without a host are left as they are, and blank lines
-are never counted or dropped.  Repeated rows count as pages of their own.
+Copies of a page, which have the same lines, count once: a text does not become
+boilerplate by being copied.  Null texts stay null, rows without a host are left
+as they are, and blank lines are never counted or dropped.
 """
 
 from __future__ import annotations
@@ -28,13 +29,18 @@ def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col:
     """
     lines = F.split(F.col(text_col), "\n")
     keys = F.expr(f"array_distinct(transform(filter(_lines, x -> trim(x) != ''), x -> {_LINE}))")
-    pages = docs.select(F.col(host_col).alias("host"), lines.alias("_lines")).filter("host is not null and _lines is not null")
-    counts = pages.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    totals = docs.filter(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host")).agg(F.count("*").alias("pages"))
-    common = (counts.filter(F.col("n") > least_pages).join(totals, "host").filter(F.col("n") > ratio * F.col("pages"))
+    pages = (docs.select(F.col(host_col).alias("host"), lines.alias("_lines")).filter("host is not null and _lines is not null")
+             .select("host", keys.alias("keys")).distinct())
+    # each page also counts for the line null, which so gets the number of pages
+    counts = (pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("line"))
+              .groupBy("host", "line").agg(F.count("*").alias("n")))
+    stages = Stages(docs.sparkSession, "boilerplate_lines")
+    counts = stages.write(counts.filter((F.col("n") > least_pages) | F.col("line").isNull()), "counts")
+    totals = counts.filter("line is null").select("host", F.col("n").alias("pages"))
+    common = (counts.filter("line is not null").join(totals, "host").filter(F.col("n") > ratio * F.col("pages"))
               .groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_common")))
     # stored first, so that its true size decides how the join below is done
-    common = Stages(docs.sparkSession, "boilerplate_lines").write(common, "lines")
+    common = stages.write(common, "lines")
     kept = F.when(F.col("_common").isNull(), F.col("_lines")).otherwise(
         F.expr(f"filter(_lines, x -> trim(x) = '' or not array_contains(_common, {_LINE}))"))
     found = (docs.withColumn("_lines", lines).join(common, F.col(host_col) == F.col("_host"), "left")

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paysift.llm import bpe, language_id
 from paysift.llm.boilerplate_lines import drop_boilerplate_lines
 from paysift.llm.decontamination import mark_contaminated
@@ -53,6 +54,19 @@ def test_site_lines(spark):
     assert got[30].text == got[31].text == "menu\nx" and got[32].text is None and got[33].text == ""
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    page = lambda: "\n".join(" ".join(word() for _ in range(8)) for _ in range(4))
+    copied = page()
+    rows = [(i, copied if i % 3 == 0 else page(), "xx", "site") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("n_chars", F.length("text"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    texts = [r.text for r in docs.collect()]
+    assert texts.count(copied) == 1 and "" not in texts
+
+
 def test_secrets_behind_the_index():
     texts = ["PassWord : 'hunter22' token=abc", "AKIA" + "Z" * 16 + " é " + "0a" * 12, "nothing", ""]
     assert Scanner(RULES)(texts) == [[("assign", 0, 20)], [("access", 0, 20), ("hex", 23, 47)], [], []]
