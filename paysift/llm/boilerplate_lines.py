@@ -22,7 +22,7 @@ _LINE = "xxhash64(trim(x))"
 
 
 def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.1,
-                           least_pages: int = 10) -> DataFrame:
+                           least_pages: int = 3) -> DataFrame:
     """`docs` without boilerplate lines, and with the columns n_lines and n_lines_removed.
 
     least_pages: on so few pages or less, a repeated line is no boilerplate.

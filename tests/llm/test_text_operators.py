@@ -67,6 +67,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts.count(copied) == 1 and "" not in texts
 
 
+def test_lines_of_small_sites(spark):
+    rows = [(i, "small", f"menu\nown {i}") for i in range(8)]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()
+    assert {r.text for r in got} == {f"own {i}" for i in range(8)}
+
+
 def test_secrets_behind_the_index():
     texts = ["PassWord : 'hunter22' token=abc", "AKIA" + "Z" * 16 + " é " + "0a" * 12, "nothing", ""]
     assert Scanner(RULES)(texts) == [[("assign", 0, 20)], [("access", 0, 20), ("hex", 23, 47)], [], []]
