@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from paysift.llm.common import id_order
 
-COORDINATES = 16
+#: A likeness of 0.5 then has a standard error of 0.0625.
+COORDINATES = 64
 #: Documents that share a bucket, on average.
 BUCKET_DOCS = 1000
 _UNIT = float(1 << 21)
 
 
-def sample_value(word: Column, weight: Column, coordinate: int) -> Column:
-    """Logarithm of the word's sample value; equal exactly if word and quantised weight are.
+def sample_value(word: Column, log_weight: Column, coordinate: int) -> Column:
+    """Logarithm of the sample value of a word's hash; equal exactly if word and quantised weight are.
 
     r and c are Gamma(2, 1) draws, b is uniform.  The weight is quantised to
     exp(r * (t - b)) with t = floor(ln(weight) / r + b); the value is
@@ -37,7 +38,7 @@ def sample_value(word: Column, weight: Column, coordinate: int) -> Column:
     r = -F.log(part(one, 0) * part(one, 21))
     c = -F.log(part(two, 0) * part(two, 21))
     b = part(one, 42)
-    t = F.floor(F.log(weight) / r + b)
+    t = F.floor(log_weight / r + b)
     return F.log(c) - r * (t - b + 1)
 
 
@@ -54,8 +55,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", coor
     If the rows are already partitioned by one of the keys, nothing is shuffled.
     """
     words = texts.select(*keys, F.explode(F.split(text_col, r"[\x09-\x0D ]+")).alias("word")).filter("word != ''")
-    counts = words.groupBy(*keys, "word").agg(F.count("*").cast("double").alias("weight"))
-    values = counts.groupBy(*keys).agg(*[F.min(sample_value(F.col("word"), F.col("weight"), i)).alias(f"_{i}") for i in range(coordinates)])
+    counts = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.log(F.count("*")).alias("log_weight"))
+    values = counts.groupBy(*keys).agg(*[F.min(sample_value(F.col("word"), F.col("log_weight"), i)).alias(f"_{i}") for i in range(coordinates)])
     return values.select(*keys, F.array(*[f"_{i}" for i in range(coordinates)]).alias("fingerprint"))
 
 

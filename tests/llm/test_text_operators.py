@@ -101,6 +101,16 @@ def test_fingerprints_follow_weighted_similarity(spark):
     assert near[0] == near[2] == 1.0 and abs(near[1] - true) < 0.2 and 3 not in near
 
 
+def test_usual_fingerprints_are_accurate(spark):
+    rng = random.Random(8)
+    # of 120 different words, a pair shares 60: a similarity of one half
+    pairs = [(n, [f"w{rng.random()}" for _ in range(120)]) for n in range(80)]
+    df = spark.createDataFrame([(n, " ".join(ws[:90]), " ".join(ws[30:])) for n, ws in pairs], "id int, a string, b string")
+    a, b = (fingerprints(df, ["id"], c).withColumnRenamed("fingerprint", c) for c in "ab")
+    error = F.pow(likeness(F.col("a"), F.col("b")) - 0.5, 2)
+    assert a.join(b, "id").agg(F.sqrt(F.avg(error))).first()[0] < 0.09
+
+
 def test_next_document(spark):
     ids = [5, 900, 17, 40_000, 3, None]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
