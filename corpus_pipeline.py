@@ -37,9 +37,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or little else than a shorter item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return mark_contaminated(docs, items).filter("n_hit = 0").select(*docs.columns)
+    return mark_contaminated(docs, items).filter("not leaked").select(*docs.columns)
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -138,3 +138,11 @@ def test_contamination_equals_direct_search(spark):
         w = (text or "").lower().replace(",", "").split()
         at = {(k, len(p), i) for i, p in windows for k in range(len(w)) if tuple(w[k:k + len(p)]) == p}
         assert got[d] == (len({k + j for k, n, _ in at for j in range(n)}), sorted({str(i) for *_, i in at}))
+
+
+def test_short_items_drop_only_documents_made_of_them(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "The answer"), (2, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = [(1, "here is the answer to a long question"), (2, "So: the answer!"), (3, f"x {item[4:]} y"), (4, "nothing"), (5, None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
