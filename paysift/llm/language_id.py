@@ -6,7 +6,8 @@ text gets the language with the lowest cross-entropy per character, and is
 rejected if that entropy is far above what the language's own texts show.
 
 Training uses a bounded sample of labelled texts (`sample_chars` characters for
-each language, whole texts drawn by a hash); all counting is done by Spark.
+each language, whole texts drawn by a hash); all counting is done by Spark.  Up
+to `FIRST_TEXTS` texts of each language are always among them.
 Texts that are null or have no letter get the language `und` and are rejected.
 """
 
@@ -24,6 +25,8 @@ ORDER = 4
 UNKNOWN = "und"
 #: Characters of labelled text for each language that the model is fitted on.
 SAMPLE_CHARS = 3_000_000
+#: At most so many different texts of each language are sure to be trained on, whatever their length.
+FIRST_TEXTS = 8
 GROUP_CHARS = 2 << 20
 _EDGE, _DISCOUNT = "\u0002", 0.75
 _CACHE_WORDS = 300_000
@@ -181,17 +184,24 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     """Fit on the rows with a text and a language; None if there are none.
 
     Texts are drawn by a hash of their content at a rate that gives about
-    `sample_chars` characters for each language.  A fifth of them only sets the
-    limits for rejection.
+    `sample_chars` characters for each language.  The hashes also deal the texts
+    into `FIRST_TEXTS` groups, and the first text of each group is always trained
+    on, so no language is lost.  A fifth of the others only sets the limits for
+    rejection.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect() if r["n"]}
+    key = F.xxhash64("text", F.lit("first"))
+    firsts = [F.min(F.when(F.col("text").rlike(r"\p{L}") & (F.pmod(key, F.lit(FIRST_TEXTS)) == i), key)) for i in range(FIRST_TEXTS)]
+    known = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n"), F.array_compact(F.array(*firsts)).alias("firsts")).collect()
+    totals = {r["lang"]: r["n"] for r in known if r["n"]}
     if not totals:
         return None
     rate = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample_chars / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = rows.filter(F.element_at(rate, F.col("lang")) * 1_000_000 > drawn)
-    aside = F.pmod(F.xxhash64("text", F.lit("limit")), F.lit(5)) == 0
+    always = F.create_map(*[x for r in known if r["n"] for x in (F.lit(r["lang"]), F.array(*map(F.lit, r["firsts"])).cast("array<long>"))])
+    first = F.array_contains(F.element_at(always, F.col("lang")), key)
+    sample = rows.filter(first | (F.element_at(rate, F.col("lang")) * 1_000_000 > drawn))
+    aside = ~first & (F.pmod(F.xxhash64("text", F.lit("limit")), F.lit(5)) == 0)
     words = (sample.filter(~aside | F.lit(sum(totals.values()) < 50_000))
              .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
              .select("lang", F.regexp_replace("word", r"[^\p{L}]", "").alias("word")).filter("word != ''")

@@ -32,6 +32,14 @@ def test_languages_on_held_out_texts(spark, tiny):
     assert language_id.identify_language(odd, None).filter("language_id.rejected").count() == 4
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    rows = [(f"l{n}", " ".join(word() for _ in range(60))) for n in range(40) for _ in range(1 + n % 2 * 4)]
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"), sample_chars=500)
+    assert model.languages == sorted({lang for lang, _ in rows})
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
