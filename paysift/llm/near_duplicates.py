@@ -142,9 +142,9 @@ def _own_shingles(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
 
 def least_agreement(percent: int) -> int:
-    """Equal coordinates below which a pair at `percent` similarity lies by four standard deviations."""
+    """Equal coordinates below which a pair at `percent` similarity lies by six standard deviations."""
     p = percent / 100
-    return int(_SIZE * p - 4 * (_SIZE * p * (1 - p)) ** 0.5)
+    return int(_SIZE * p - 6 * (_SIZE * p * (1 - p)) ** 0.5)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",

@@ -1,10 +1,11 @@
 """Near-duplicate groups against comparison of all pairs on small invented texts."""
 
+import math
 import random
 
 import numpy as np
 
-from paysift.llm.near_duplicates import near_duplicates, sketch
+from paysift.llm.near_duplicates import least_agreement, near_duplicates, sketch
 
 
 def shingle_set(text, words=5):
@@ -60,3 +61,10 @@ def test_sketches_estimate_similarity():
         b = np.concatenate([a[size // 5:], rng.integers(0, 1 << 62, size // 5).astype(np.uint64)])
         true = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
         assert abs((sketch(a) == sketch(b)).mean() - true) < 0.2
+
+
+def test_sketches_rule_out_no_similar_pair():
+    for percent in (80, 85):
+        p = percent / 100
+        missed = sum(math.comb(125, k) * p ** k * (1 - p) ** (125 - k) for k in range(least_agreement(percent)))
+        assert missed < 1e-7
