@@ -44,9 +44,12 @@ PASSAGES = [
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify and or distribute"),
     Template("gpl-3", "gnu general public license version 3"),
     Template("gpl-2", "gnu general public license version 2"),
+    Template("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
+    Template("gpl-2", "gnu general public license as published by the free software foundation either version 2"),
     Template("lgpl", "gnu lesser general public license"),
     Template("agpl", "gnu affero general public license"),
     Template("mpl-2", "mozilla public license version 2"),
+    Template("mpl-2", "mozilla public license v 2 0"),
     Template("cc-by-sa", "cc by sa"),
     Template("cc-by-nc", "creative commons attribution noncommercial"),
 ]

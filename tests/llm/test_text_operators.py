@@ -95,6 +95,16 @@ def test_licences(spark):
     assert got[1].licenses == got[2].licenses == [] and [m.label for m in got[3].licenses] == ["gpl-3"]
 
 
+def test_licence_headers_of_source_files(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+           "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */")
+    rows = [("gpl-3", gpl.format(3)), ("gpl-2", gpl.format(2)), ("mpl-2", mpl)]
+    for r in find_licenses(spark.createDataFrame(rows, "id string, text string")).collect():
+        assert [m.label for m in r.licenses] == [r.id]
+
+
 def test_fingerprints_follow_weighted_similarity(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]
