@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import bpe, language_id
+from paysift.llm import bpe, language_id, pieces
 from paysift.llm.boilerplate_lines import drop_boilerplate_lines
 from paysift.llm.decontamination import mark_contaminated
 from paysift.llm.common import Stages, plain_words
@@ -23,6 +23,7 @@ from paysift.llm.secrets import find_secrets
 from paysift.llm.shared_bytes import drop_shared_bytes
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,6 +52,14 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
                       _sha(bpe.decode(tokenizer, F.col("ids"))).alias("decoded_sha256"))
 
 
+def encode_and_decode_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every text as SentencePiece ids, and those ids as text again."""
+    model = pieces.read_model(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES))
+    ids = _table(spark, tables_dir, "documents").select("doc_id", pieces.encode(model, F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha(F.array_join("ids", ",")).alias("ids_sha256"),
+                      _sha(pieces.decode(model, F.col("ids"))).alias("decoded_sha256"))
+
+
 def remove_shared_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that documents with smaller ids hold."""
     out = drop_shared_bytes(_table(spark, tables_dir, "documents"), length=50)
