@@ -30,7 +30,9 @@ from paysift.llm.bpe import Encoder, _slices
 from paysift.session import ship_package
 
 SPACE = "▁"
-_KNOWN_PAIRS = 1_000_000
+_KNOWN_PAIRS = 300_000
+#: Characters that are cut into parts at once.
+_SLICE_CHARS = 1 << 19
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
 
@@ -172,7 +174,7 @@ def encode(model, text: Column) -> Column:
         encoder = _encoder(model.value)
         for batch in batches:
             ids, ends = [], [np.zeros(1, np.int64)]
-            for group in _slices(batch):
+            for group in _slices(batch, _SLICE_CHARS):
                 found, begins = encoder(group)
                 ids.append(found)
                 ends.append(begins[1:] + ends[-1][-1])
