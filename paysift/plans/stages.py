@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators.cleaning import finish_cleaning, kept_transactions, mode_value
 from paysift.operators.features import add_features
-from paysift.session import scratch, workspace
+from paysift.session import workspace
 from paysift.sources import store
+from paysift.sources.store import materialize
 from paysift.sources.tables import read_payments, table_path
 
 # Bump when a stage's definition changes, so stored stages of older code are not reused.
@@ -43,18 +44,6 @@ def code_fingerprint() -> str:
     return _FINGERPRINT[0]
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write the stage as Parquet under the shared workspace and read it back.
-
-    This cuts the lineage like ``checkpoint()``, and later readers get column
-    pruning and pushed-down filters, which an RDD checkpoint cannot offer.
-    """
-    spark = df.sparkSession
-    path = scratch(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _cached_clean(raw_rows: DataFrame) -> DataFrame:
     """Cleaned rows, cached: the kept rows are cached only until the device mode is
     known, then the cleaned rows (read by every feature branch) take their place."""

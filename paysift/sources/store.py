@@ -14,6 +14,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.session import scratch
+
 _VERSION = re.compile(r"^v(\d+)$")
 
 
@@ -58,6 +60,17 @@ def write_version(df: DataFrame, base: str, partition_by: list[str] | None = Non
     return path
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write the rows as Parquet under the shared workspace and read them back.
+
+    This cuts the lineage like ``checkpoint()``, and later readers get column
+    pruning and pushed-down filters, which an RDD checkpoint cannot offer.
+    """
+    path = scratch(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def files_signature(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file under `paths` (name, size, modification time).
 

@@ -19,10 +19,10 @@ from paysift.operators import scoring
 from paysift.operators.similarity import FraudIndex
 
 
-def scored_request_stream(spark: SparkSession, source_dir: str, index: FraudIndex, k: int = 3,
-                          max_files_per_trigger: int = 1,
-                          redelivery_horizon: str | None = None) -> DataFrame:
-    """The streaming DataFrame of results for requests landing in `source_dir`.
+def request_stream(spark: SparkSession, source_dir: str,
+                   max_files_per_trigger: int = 1,
+                   redelivery_horizon: str | None = None) -> DataFrame:
+    """The streaming DataFrame of distinct requests landing in `source_dir`.
 
     Without `redelivery_horizon` every request_id is remembered (keyed state in
     the state store).  With one (for example "7 days") a redelivery is only
@@ -33,13 +33,10 @@ def scored_request_stream(spark: SparkSession, source_dir: str, index: FraudInde
                 .parquet(source_dir))
     if redelivery_horizon:
         # watermarks need a zoned timestamp; arrival times are wall-clock in the session zone
-        first = (requests.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-                 .withWatermark("_arrived", redelivery_horizon)
-                 .dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived"))
-    else:
-        first = requests.dropDuplicates(["request_id"])
-    return scoring.score_requests(scoring.validate_requests(first, dedup=False), index, k) \
-        .select(*scoring.SCORE_COLUMNS)
+        return (requests.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+                .withWatermark("_arrived", redelivery_horizon)
+                .dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived"))
+    return requests.dropDuplicates(["request_id"])
 
 
 def start_score_stream(spark: SparkSession, source_dir: str, index: FraudIndex, sink_dir: str,
@@ -47,8 +44,16 @@ def start_score_stream(spark: SparkSession, source_dir: str, index: FraudIndex,
                        processing_time: str = "10 seconds", redelivery_horizon: str | None = None
                        ) -> StreamingQuery:
     """Start (or resume from `checkpoint_dir`) the scoring stream into `sink_dir`."""
-    w = (scored_request_stream(spark, source_dir, index, k,
-                               redelivery_horizon=redelivery_horizon).writeStream
-         .format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        scores = scoring.score_requests(scoring.validate_requests(batch, dedup=False), index, k)
+        scores.select(*scoring.SCORE_COLUMNS).write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+
+    w = (request_stream(spark, source_dir, redelivery_horizon=redelivery_horizon).writeStream
+         .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start(sink_dir)
+    return w.start()
+
+
+def read_scores(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The stored results, without the batch folder column."""
+    return spark.read.parquet(sink_dir).select(*scoring.SCORE_COLUMNS)

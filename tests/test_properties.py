@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.quantiles import exact_percentile, values_at_ranks
 from paysift.functions.sampling import exact_hash_sample
-from paysift.operators import causal, forest, similarity, stats
+from paysift.operators import causal, forest, neighbours, similarity, stats
 
 
 def test_order_statistics_match_numpy_with_ties_and_refinement(spark):
@@ -72,7 +72,7 @@ def _index_from(spark, vecs: np.ndarray, ids: list[str]) -> similarity.FraudInde
     return similarity.FraudIndex(df, [0.0] * 11, [1.0] * 11, {"c": 0}, {"P2M": 0})
 
 
-def test_knn_equals_brute_force_with_ties_and_blocks(spark, monkeypatch):
+def test_knn_equals_brute_force_with_ties_and_cells(spark, monkeypatch):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 3, size=(60, 11)).astype(float)  # many exact ties
     ids = [f"F{i:03d}" for i in range(60)]
@@ -80,8 +80,8 @@ def test_knn_equals_brute_force_with_ties_and_blocks(spark, monkeypatch):
     probes = spark.createDataFrame([(i, list(map(float, q))) for i, q in enumerate(queries)]
                                    + [(99, [1.0, None] + [0.0] * 9), (98, [1.0] * 5)],
                                    "probe_id long, features array<double>")
-    for block_rows in [1000, 16]:
-        monkeypatch.setattr(similarity, "BLOCK_ROWS", block_rows)
+    for cell_rows in [1000, 16, 3]:  # the last has cells with fewer rows than neighbours
+        monkeypatch.setattr(neighbours.cells, "__defaults__", (cell_rows,))
         got = similarity.knn_probe_vectors(probes, _index_from(spark, base, ids), k=5).toPandas()
         assert set(got.probe_id) == set(range(40))
         for i, q in enumerate(queries):
