@@ -143,3 +143,29 @@ def counts_below(values: DataFrame, value_col: str, queries: DataFrame, query_co
               .join(totals.select("_b", "_off"), "_b")
               .select(F.col("_v").alias("_q"), (F.col("_off") + F.col("_in")).cast("long").alias("below")))
     return queries.join(ranked, F.col(query_col).cast("double") == F.col("_q"), "left").drop("_q")
+
+
+def group_percentile(values: DataFrame, group: str, value_col: str, count_col: str, q: float) -> DataFrame:
+    """(group, percentile): the linearly interpolated percentile of each group, for all groups at once.
+
+    `values` holds each value with how often it occurs in its group.  Values fall into
+    buckets of about 1.6 percent width.  Running totals of a group's buckets tell in which
+    ones its two ranks lie, and only the values of those are ordered.  No task holds the
+    values of a whole group.  Null and NaN values are skipped; groups without others have no row.
+    """
+    from pyspark.sql import Window
+    v = F.col("_v")
+    counted = (values.select(F.col(group).alias("_g"), F.col(value_col).cast("double").alias("_v"), F.col(count_col).alias("_c"))
+               .where(v.isNotNull() & ~F.isnan(v)).withColumn("_b", (F.signum(v) * F.floor(F.log1p(F.abs(v)) * 64)).cast("long")))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    totals = counted.groupBy("_g", "_b").agg(F.sum("_c").alias("_t")).select(
+        "_g", "_b", "_t", F.coalesce(F.sum("_t").over(earlier("_g").orderBy("_b")), F.lit(0)).alias("_before"),
+        F.sum("_t").over(Window.partitionBy("_g")).alias("_n"))
+    at = F.lit(q) * (F.col("_n") - 1)
+    totals = totals.withColumns({"_part": at - F.floor(at), "_low": F.floor(at)}).withColumn("_high", F.least(F.col("_low") + 1, F.col("_n") - 1))
+    holds = lambda rank, size, before="_before": (F.col(before) <= F.col(rank)) & (F.col(rank) < F.col(before) + F.col(size))
+    ordered = (counted.join(totals.where(holds("_low", "_t") | holds("_high", "_t")).drop("_t", "_n"), ["_g", "_b"])
+               .withColumn("_at", F.col("_before") + F.coalesce(F.sum("_c").over(earlier("_g", "_b").orderBy("_v")), F.lit(0))))
+    ends = ordered.groupBy("_g").agg(F.max(F.when(holds("_low", "_c", "_at"), v)).alias("_a"), F.max(F.when(holds("_high", "_c", "_at"), v)).alias("_z"),
+                                     F.any_value("_part").alias("_part"))
+    return ends.select(F.col("_g").alias(group), (F.col("_a") + F.col("_part") * (F.col("_z") - F.col("_a"))).alias("percentile"))

@@ -110,9 +110,9 @@ SCORECARD_POINTS = [("night", 25), ("structuring", 20), ("velocity_5", 20), ("ve
                     ("zscore", 20), ("large_amount", 15), ("night_large", 15), ("night_velocity", 15)]
 
 
-def risk_scorecard(processed: DataFrame) -> DataFrame:
-    """0-100 risk score, HIGH/MEDIUM/LOW level and reasons, with z from global statistics."""
-    stats = processed.agg(F.avg("amount").alias("_mu"), F.stddev_samp("amount").alias("_sd"))
+def risk_scorecard(processed: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """0-100 risk score, HIGH/MEDIUM/LOW level and reasons, with z from the statistics of `history` (default: all rows)."""
+    stats = (processed if history is None else history).agg(F.avg("amount").alias("_mu"), F.stddev_samp("amount").alias("_sd"))
     d = processed.crossJoin(F.broadcast(stats))
     sd = F.col("_sd")
     gz = F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((F.col("amount") - F.col("_mu")) / sd)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.operators import (causal, cleaning, detect, features, forest, investigate, named_queries, reports,
+from paysift.operators import (causal, cleaning, detect, features, forest, history, investigate, named_queries, reports,
                                scoring, similarity, stats, synth)
 from paysift.plans import stages
 from paysift.session import workspace
@@ -469,6 +469,11 @@ def request_similar_frauds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.similar_frauds(read_table(spark, tables_dir, "score_requests"), stored_index(spark, tables_dir))
 
 
+def enrich_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history features that the callers of scoring requests left out."""
+    return history.enrich_requests(read_table(spark, tables_dir, "score_requests"), stages.cleaned(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- investigation
 
 def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,6 +481,28 @@ def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigate.fraud_rings(stages.processed(spark, tables_dir), stages.materialize)
 
 
+def lookalike_payees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payee addresses one character apart, and payments that may have gone to the wrong one."""
+    return investigate.lookalike_payees(stages.cleaned(spark, tables_dir))
+
+
+def concurrent_city_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that were active in two cities at the same time."""
+    return investigate.concurrent_city_activity(stages.cleaned(spark, tables_dir))
+
+
+def feed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspicious payments among the newly dropped ones, judged against the merged history.
+
+    Writes the quarantine, the merged history and the alerts.
+    """
+    good = ingest_feed_files(spark, tables_dir).select("transaction_id").distinct()
+    known = read_table(spark, tables_dir, "payments").select("transaction_id")
+    merged = cleaning.clean_transactions(merge_feed_into_payments(spark, tables_dir))
+    new = stages.materialize(good.join(known, "transaction_id", "left_anti"), "new_payments")
+    return _write(investigate.new_payment_alerts(stages.materialize(merged, "merged_clean"), new), spark, "feed_alerts")
+
+
 def control_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five fraud controls would have stopped among past payments."""
     return investigate.control_backtest(stages.processed(spark, tables_dir))
