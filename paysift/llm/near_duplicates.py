@@ -12,7 +12,7 @@ one that shares the most buckets), so a bucket of n documents costs n comparison
 linked nodes become components.  Only members that ended in different components
 of one bucket are then compared with each other, unless a link is ruled out:
 because too many of their shingles stand in no other document that is still open,
-or because their sketches agree in too few coordinates (four standard deviations).
+or because their sketches agree in too few coordinates (six standard deviations).
 Every link is confirmed on the full shingle sets of the texts.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
@@ -110,17 +110,12 @@ def _confirmed(words: int, percent: int):
     return run
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int, stages: Stages, name: str) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are similar enough."""
-    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    held = stages.write(docs.select(F.struct("doc", "tag").alias("node"), "text").join(named, "node", "left_semi")
-                        .dropDuplicates(["node"]), f"{name}_texts")
+def _confirm(pairs: DataFrame, held: DataFrame, words: int, percent: int, stages: Stages, name: str) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets are similar enough; held: (node, text)."""
     of = lambda side: held.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
     both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b")
     kind = "struct<doc:long,tag:int>"
-    links = stages.write(both.mapInArrow(_confirmed(words, percent), f"a {kind}, b {kind}"), name)
-    stages.drop(f"{name}_texts")
-    return links
+    return stages.write(both.mapInArrow(_confirmed(words, percent), f"a {kind}, b {kind}"), name)
 
 
 def _items(words: int):
@@ -133,10 +128,9 @@ def _items(words: int):
     return run
 
 
-def _own_shingles(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """(node, own): how many shingles of each of the nodes stand in no other one of them."""
-    held = docs.withColumn("node", F.struct("doc", "tag")).join(nodes, "node", "left_semi").dropDuplicates(["doc", "tag"])
-    single = (held.select("doc", "tag", "text").mapInArrow(_items(words), "doc long, tag int, shingle long")
+def _own_shingles(held: DataFrame, words: int) -> DataFrame:
+    """(node, own): how many shingles of each of the held nodes stand in no other one of them."""
+    single = (held.select("node.doc", "node.tag", "text").mapInArrow(_items(words), "doc long, tag int, shingle long")
               .groupBy("shingle").agg(F.count("*").alias("n"), F.max("doc").alias("doc"), F.max("tag").alias("tag")).filter("n = 1"))
     return single.groupBy("doc", "tag").agg(F.count("*").alias("own")).select(F.struct("doc", "tag").alias("node"), "own")
 
@@ -187,17 +181,22 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     sizes = buckets.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stages.write(buckets.join(sizes, "band"), "buckets")
     stages.drop("all_buckets")
+    # the texts of all nodes that any later step compares, looked up once
+    held = stages.write(rows.select(node.alias("node"), "text").join(shared.select("node").distinct(), "node", "left_semi")
+                        .dropDuplicates(["node"]), "texts")
     weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     centres = shared.join(weight, "node").groupBy("band").agg(F.min(F.struct(-F.col("weight"), "node")).getField("node").alias("a"))
     tried = stages.write(shared.join(centres, "band").filter("a != node").select("a", F.col("node").alias("b")).distinct(), "tried")
-    links = _confirm(tried, rows, words, percent, stages, "links")
+    links = _confirm(tried, held, words, percent, stages, "links")
     found = components(links, stages.write, "first")
 
     # buckets whose members fell into several components: test what the first comparison left open
     placed = shared.join(found, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r != s").select("band")
     undecided = stages.write(placed.join(split, "band"), "open")
-    own = stages.write(_own_shingles(undecided.select("node").distinct(), rows, words), "own_shingles")
+    open_texts = stages.write(held.join(undecided.select("node").distinct(), "node", "left_semi"), "open_texts")
+    stages.drop("texts")
+    own = stages.write(_own_shingles(open_texts, words), "own_shingles")
     marks = sketches.select(F.struct("doc", "tag").alias("node"), "n_shingles", "marks", "bands").dropDuplicates(["node"])
     left = (undecided.join(marks.join(own, "node", "left"), "node")
             .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))).drop("own"))
@@ -211,7 +210,8 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
                 & (F.array_intersect("bands", "bands_b")[0] == F.col("band")))
     more = left.join(right, (F.col("band") == F.col("band_b")) & possible).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     done = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = _confirm(stages.write(more.join(done, ["a", "b"], "left_anti"), "untried"), rows, words, percent, stages, "late_links")
+    late = _confirm(stages.write(more.join(done, ["a", "b"], "left_anti"), "untried"), open_texts, words, percent, stages, "late_links")
+    stages.drop("open_texts")
     if not late.isEmpty():
         found = components(links.union(late), stages.write, "all")
 
