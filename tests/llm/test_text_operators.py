@@ -55,7 +55,7 @@ def test_bpe_equals_the_tokenizers_library(spark):
 
 
 def test_site_lines(spark):
-    rows = [(i, "big", f"menu\nown {i}\n\nrare" if i < 3 else f" menu\nown {i}") for i in range(20)]
+    rows = [(i, "big", f"menu\nown {i}\n\nrare" if i < 2 else f" menu\nown {i}") for i in range(20)]
     rows += [(30, "small", "menu\nx"), (31, None, "menu\nx"), (32, "big", None), (33, "big", "")]
     got = {r.doc_id: r for r in drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()}
     assert got[0].text == "own 0\n\nrare" and got[5].text == "own 5" and got[5].n_lines_removed == 1
@@ -164,3 +164,14 @@ def test_short_items_drop_only_documents_made_of_them(spark, tmp_path):
     docs = [(1, "here is the answer to a long question"), (2, "So: the answer!"), (3, f"x {item[4:]} y"), (4, "nothing"), (5, None)]
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
+
+
+def test_near_copies_of_an_article_keep_their_text(spark):
+    article = [f"sentence {n} of the article that was copied" for n in range(20)]
+    rows = [(i, "site", "\n".join(["menu", *article[:i], f"this copy has number {i}", *article[i + 1:]])) for i in range(15)]
+    rows += [(i, "site", f"menu\nown text of page {i} {i * i}\nmore of {i}") for i in range(15, 100)]
+    rows += [(200 + i, "small", f"imprint\nanother page {i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(docs.union(docs.limit(5))).collect()}
+    assert all(got[i] == t.removeprefix("menu\n").removeprefix("imprint\n") for i, _, t in rows)
+    assert drop_boilerplate_lines(docs.limit(0)).collect() == []
