@@ -79,7 +79,9 @@ def stored_index(spark: SparkSession, tables_dir: str) -> similarity.FraudIndex:
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stages.materialize(causal.causal_panel(stages.processed(spark, tables_dir)), "causal_panel")
+    """The panel of the study, stored once for all its jobs with the columns that they read."""
+    return stages.shared_stage(spark, "causal_panel", tables_dir,
+                               lambda: causal.causal_panel(stages.processed(spark, tables_dir)).select(*causal.PANEL_COLUMNS))
 
 
 # ---------------------------------------------------------------- ingestion and registration
@@ -217,7 +219,7 @@ def sender_amount_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.amount_zscore(stages.cleaned(spark, tables_dir))
+    return stages.processed(spark, tables_dir).select("transaction_id", "amount_zscore")
 
 
 def high_value_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,13 +228,13 @@ def high_value_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_value_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 95th percentile (rank error at most n / 10,000) and the exact row count."""
-    c = cleaning.clean_transactions(read_table(spark, tables_dir, "payments"))
+    c = stages.cleaned(spark, tables_dir)
     return c.agg(F.percentile_approx("amount", 0.95, 10000).alias("p95_amount"), F.count("*").alias("n_rows"))
 
 
 def distinct_accounts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ distinct counts of cleaned addresses (1% relative standard deviation)."""
-    c = cleaning.clean_transactions(read_table(spark, tables_dir, "payments"))
+    c = stages.cleaned(spark, tables_dir)
     return c.agg(F.approx_count_distinct("sender_upi_id", 0.01).alias("approx_senders"),
                  F.approx_count_distinct("receiver_upi_id", 0.01).alias("approx_receivers"),
                  F.count("*").alias("n_rows"))
@@ -405,6 +407,11 @@ def similar_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.similar_by_id(processed, stored_index(spark, tables_dir), ids, k=5)
 
 
+def find_missed_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten unlabelled payments most like each known fraud, as candidates for a second look."""
+    return similarity.find_missed_fraud(stages.processed(spark, tables_dir), stored_index(spark, tables_dir))
+
+
 def knn_probe_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.knn_probe_vectors(read_table(spark, tables_dir, "probe_vectors"), stored_index(spark, tables_dir))
 

@@ -25,6 +25,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def complete_versions(spark: SparkSession, base: str) -> list[int]:
     """Version numbers under `base` whose write has completed, ascending."""
     fs, p, jvm = _fs(spark, base)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift import schemas
+from paysift.sources.store import exists
 
 _SCHEMAS = {
     "payments": schemas.PAYMENTS,
@@ -23,12 +24,18 @@ _SCHEMAS = {
 }
 
 
+#: Background figures that a tables folder may lack.
+OPTIONAL = {"market_monthly", "annual_fraud"}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a tables folder with its declared schema."""
+    """Read one table of a tables folder with its declared schema; an absent market table is empty."""
+    if name in OPTIONAL and not exists(spark, table_path(tables_dir, name)):
+        return spark.createDataFrame([], _SCHEMAS[name])
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
