@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.operators import (causal, cleaning, detect, features, forest, history, investigate, named_queries, reports,
-                               scoring, similarity, stats, synth)
+from paysift.operators import (causal, cleaning, date_ranges, detect, features, forest, fraud_model, history, hotspots,
+                               investigate, named_queries, reports, scoring, similarity, stats, synth)
 from paysift.plans import stages
 from paysift.session import workspace
 from paysift.sources import feed, store
@@ -278,6 +278,7 @@ chi2_night = _over_processed(stats.chi2_night, "chi2_night")
 chi2_transaction_type = _over_processed(stats.chi2_transaction_type, "chi2_transaction_type")
 hypothesis_suite = _over_processed(stats.hypothesis_suite, "hypothesis_suite")
 sender_risk_score = _over_processed(causal.sender_risk_score, "sender_risk_score")
+fraud_hotspots = _over_processed(hotspots.fraud_hotspots, "fraud_hotspots")
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -647,3 +648,23 @@ def index_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(cmp.stored, cmp.loaded, cmp.bad,
                                    back.means == idx.means and back.stds == idx.stds,
                                    back.city_codes == idx.city_codes and back.type_codes == idx.type_codes)], schema)
+
+
+def date_range_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity in the 1, 7, 30 and 90 days up to each date, from the stored daily summaries alone."""
+    days = stages.shared_stage(spark, "daily_summaries", tables_dir,
+                               lambda: date_ranges.daily_summaries(stages.cleaned(spark, tables_dir)))
+    return date_ranges.range_figures(days, date_ranges.trailing_ranges(days))
+
+
+def train_fraud_model(spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Fit the fraud model on all payments before the cut-off, store it, and score all later ones with the stored model."""
+    rows = stages.processed(spark, tables_dir)
+    later = F.col("timestamp") >= F.lit(cutoff).cast("timestamp_ntz")
+    model = fraud_model.train_fraud_model(rows.where(~later))
+    if model is not None:
+        folder = store.next_version_path(spark, _out(spark, "fraud_model"))
+        model.save(folder)
+        store.mark_complete(spark, folder)
+        model = fraud_model.RandomForestClassificationModel.load(folder)
+    return fraud_model.fraud_scores(model, rows.where(later))
