@@ -14,7 +14,7 @@ from paysift.llm import bpe, language_id
 from paysift.llm.boilerplate_lines import drop_boilerplate_lines
 from paysift.llm.decontamination import mark_contaminated
 from paysift.llm.fingerprints import fingerprints, likeness, with_next
-from paysift.llm.licenses import find_licenses
+from paysift.llm.licenses import NOTICES, find_licenses
 from paysift.llm.secrets import RULES, Scanner, trigram_query
 
 
@@ -105,6 +105,32 @@ def test_licence_headers_of_source_files(spark):
         assert [m.label for m in r.licenses] == [r.id]
 
 
+def test_licences_that_only_mention_others(spark):
+    gpl = ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 ... a work licensed under version 3 of the GNU Affero General Public License into "
+           "a single combined work ... use the GNU Lesser General Public License instead of this License.")
+    lgpl = "This library is free software under the terms of the GNU Lesser General Public License; it refers to version 3 of the GNU General Public License."
+    for r in find_licenses(spark.createDataFrame([("gpl-3", gpl), ("lgpl", lgpl)], "id string, text string")).collect():
+        assert {m.label for m in r.licenses} == {r.id}
+
+
+def test_many_notices_in_one_text(spark):
+    text = "Under the MIT license, cc by nc; mit cc. " * 50_000
+    notices = F.filter("licenses", lambda m: m["notice"])
+    found = find_licenses(spark.createDataFrame([(1, text), (1, text)], "id int, text string")).select(F.size(notices).alias("n")).collect()
+    assert [r.n for r in found] == [100_000, 100_000]
+
+
+def test_notices_equal_direct_search(spark):
+    rng = random.Random(12)
+    words = "under the mit license apache version 2 cc by nc x".split()
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 300))) for _ in range(60)] + ["cc by nc " * 4, "", None]
+    phrases = [(t.label, t.text.split()) for t in NOTICES]
+    for r in find_licenses(spark.createDataFrame(enumerate(texts), "id int, text string")).collect():
+        w = (r.text or "").split()
+        assert {(m.label, m.start) for m in r.licenses if m.notice} == {(label, i) for label, p in phrases for i in range(len(w)) if w[i:i + len(p)] == p}
+        assert r.n_words == len(w)
+
+
 def test_fingerprints_follow_weighted_similarity(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]
