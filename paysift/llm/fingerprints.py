@@ -23,6 +23,8 @@ from paysift.llm.common import id_order
 COORDINATES = 64
 #: Documents that share a bucket, on average.
 BUCKET_DOCS = 1000
+#: Most sections of the ids that are cut by rank.
+SECTIONS = 1024
 _UNIT = float(1 << 21)
 
 
@@ -60,25 +62,48 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text", coor
     return values.select(*keys, F.array(*[f"_{i}" for i in range(coordinates)]).alias("fingerprint"))
 
 
+def id_ranges(docs: DataFrame, id_col: str = "doc_id") -> tuple[Column, int]:
+    """(range of a document's id, ranges to a section): ranges in the order of ids that hold about `BUCKET_DOCS` each.
+
+    Cut points at equal steps of rank make up to `SECTIONS` sections, whatever the ids are like;
+    each section is cut into ranges of equal width.  Rows without an id make the last range.
+    """
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(4 * least, docs.count() // BUCKET_DOCS)
+    sections = min(SECTIONS, count)
+    width = -(-count // sections)
+    cuts = docs.agg(F.percentile_approx(id_col, [i / sections for i in range(sections)], 10 * SECTIONS)).first()[0] or [0]
+    points, value = F.array(*[F.lit(c).cast("long") for c in cuts]), F.col(id_col).cast("long")
+    halves = [1 << i for i in reversed(range(SECTIONS.bit_length()))]
+    # binary search: the last cut point that is not above the id
+    section = F.aggregate(F.array(*map(F.lit, halves)), F.lit(0), lambda at, step: F.when(F.get(points, at + step) <= value, at + step).otherwise(at))
+    place = F.struct(section.alias("section"), value.cast("double").alias("value"))
+
+    def numbered(p):
+        low, high = F.get(points, p["section"]).cast("double"), F.get(points, p["section"] + 1).cast("double")
+        share = F.coalesce(F.try_divide(p["value"] - low, high - low), F.lit(0.0))
+        return p["section"] * width + F.greatest(F.lit(0), F.least(F.lit(width - 1), F.floor(share * width)))
+
+    return F.when(value.isNull(), sections * width).otherwise(F.transform(F.array(place), numbered)[0]).cast("long"), width
+
+
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(bucket, place, id, text, next_bucket, next_place, next_text): each text beside that of the next id.
 
-    The last document is followed by the first.  Ids are cut into equal ranges,
-    and only the first document of each range is carried over to the one before.
-    Rows without an id stand after all others.
+    The last document is followed by the first.  Buckets are ranges of ids, and
+    only the first document of each is carried over to the one before.  Rows
+    without an id stand after all others; those with the same id are ordered by text.
     """
-    known = docs.agg(F.min(id_col).alias("a"), F.max(id_col).alias("b"), F.count("*").alias("n")).first()
-    low, high = known["a"] or 0, known["b"] or 0
-    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, min(high - low + 1, max(4 * least, known["n"] // BUCKET_DOCS)))
-    width = -(-(high - low + 1) // buckets)
-    bucket = F.when(F.col(id_col).isNull(), buckets).otherwise(F.floor((F.col(id_col) - low) / width)).cast("long")
+    bucket, width = id_ranges(docs, id_col)
     order = Window.partitionBy("bucket").orderBy(id_order("id"), F.hash("text"))
     rows = (docs.select(bucket.alias("bucket"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
             .withColumn("place", F.row_number().over(order)).withColumn("after", F.lead("text").over(order)))
-    # one row for each range: where the documents go on after its last one
-    filled = docs.select(bucket.alias("bucket")).distinct()
-    onward = filled.select("bucket", F.coalesce(F.lead("bucket").over(Window.orderBy("bucket")), F.min("bucket").over(Window.partitionBy())).alias("onward"))
+    # where the documents go on after the last one of a bucket: first within its section, then from section to section
+    filled = docs.select(bucket.alias("bucket")).distinct().withColumn("section", F.floor(F.col("bucket") / width))
+    sections = filled.groupBy("section").agg(F.min("bucket").alias("first"))
+    following = sections.select("section", F.coalesce(F.lead("first").over(Window.orderBy("section")), F.min("first").over(Window.partitionBy())).alias("following"))
+    inside = F.lead("bucket").over(Window.partitionBy("section").orderBy("bucket"))
+    onward = filled.withColumn("inside", inside).join(F.broadcast(following), "section").select("bucket", F.coalesce("inside", "following").alias("onward"))
     heads = rows.filter("place = 1").select(F.col("bucket").alias("onward"), F.col("text").alias("head"))
     last = F.col("after").isNull()
     return (rows.join(onward.join(heads, "onward"), "bucket")

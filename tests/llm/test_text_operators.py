@@ -163,6 +163,20 @@ def test_next_document(spark):
     assert with_next(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("ids", ["hashed", "outlying", "repeated"])
+def test_next_document_of_uneven_ids(spark, ids):
+    rng = random.Random(3)
+    made = {"hashed": [rng.randrange(-(1 << 63), 1 << 63) for _ in range(2000)], "outlying": [*range(1999), (1 << 63) - 5],
+            "repeated": [i // 2 for i in range(2000)]}[ids]
+    rng.shuffle(made)
+    df = spark.createDataFrame([(i, f"t{i}") for i in made], "doc_id long, text string")
+    got = with_next(df)
+    ordered = sorted(made)
+    assert sorted((r.id, r.next_text) for r in got.select("id", "next_text").collect()) == sorted(
+        (i, f"t{j}") for i, j in zip(ordered, ordered[1:] + ordered[:1]))
+    assert max(r["count"] for r in got.groupBy("bucket").count().collect()) < 200
+
+
 def test_contamination_equals_direct_search(spark):
     rng = random.Random(9)
     word = lambda: rng.choice("abcdefghijkl") + rng.choice("xyz")
