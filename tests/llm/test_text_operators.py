@@ -215,3 +215,16 @@ def test_near_copies_of_an_article_keep_their_text(spark):
     got = {r.doc_id: r.text for r in drop_boilerplate_lines(docs.union(docs.limit(5))).collect()}
     assert all(got[i] == t.removeprefix("menu\n").removeprefix("imprint\n") for i, _, t in rows)
     assert drop_boilerplate_lines(docs.limit(0)).collect() == []
+
+
+def test_pipeline_passes_columns_of_any_name(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, f"text number {i} of a small site {i * i}\nmenu", "xx", "site", i, -i, f"h{i}", i, i) for i in range(12)]
+    rows += [(20, item, "xx", "site", 20, -20, "h", 0, 0), (21, None, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _doc long, leaked long, n_hit string, n_lines long, n_tokens long")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, str(tmp_path))
+    got = {r.doc_id: r for r in docs.collect()}
+    assert set(got) == {*range(12), 21} and got[21].leaked is None and got[21].n_tokens == 0
+    assert all((got[i]._doc, got[i].leaked, got[i].n_hit, got[i].n_lines) == (i, -i, f"h{i}", i) and got[i].exact and got[i].n_tokens > 3 for i in range(12))
