@@ -79,3 +79,11 @@ def test_burst_alerts_count_late_and_repeated_payments(spark, tmp_path, tiny):
     assert got == {dt.datetime(2024, 3, 4, 9, 59): 12, dt.datetime(2024, 3, 4, 10, 0): 13, dt.datetime(2024, 3, 4, 10, 1): 11}
     counted = burst_alerts.burst_counts(read_table(spark, tiny, "payments")).where("payments >= 10").toPandas()
     assert len(counted) and not frames_equal(counted, duck(tiny, burst_alerts.BURST_ALERTS_SQL))
+
+
+def test_burst_state_keeps_a_payment_once_or_twice(spark):
+    rows = [{"timestamp": ts(10, m), "sender_upi_id": "bob@bank"} for m in range(60)]
+    kept = burst_alerts.sender_slots(payments(spark, rows)).collect()
+    assert sum(len(r.seen) for r in kept) == 60 + 4 * 4 and len(kept) == 5
+    counts = burst_alerts.burst_counts(payments(spark, rows)).collect()
+    assert len(counts) == 64 and sum(r.payments for r in counts) == 300
