@@ -28,6 +28,8 @@ from paysift.session import ship_package
 
 FOREST_FEATURES = ["amount", "hour", "txn_velocity", "amount_zscore", "is_night", "is_weekend"]
 EULER_GAMMA = 0.5772156649
+#: Rows that walk all trees together; their places fit in a core's cache.
+ROWS_AT_ONCE = 512
 
 NODE_SCHEMA = ("tree_id long, node_id long, feature int, threshold double, "
                "leaf_size long, depth int, sample_size long")
@@ -109,18 +111,23 @@ def isolation_forest_fit(df: DataFrame, *, n_trees: int = 200, max_samples: int
     return forest.withColumn("features", F.lit(",".join(feats)))
 
 
-def _dense_forest(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, float]:
+def _dense_forest(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int, float]:
+    """(roots, feature, threshold, left child, path length, depth, c(psi)) with the nodes of all trees in one row.
+
+    The right child follows the left one.  A leaf is its own left child and no value exceeds
+    its threshold, so rows that reach it stay there.
+    """
     n_trees = int(nodes.tree_id.max()) + 1
     width = int(nodes.node_id.max()) + 1
-    feat = np.full((n_trees, width), -1, dtype=np.int64)
-    thr = np.zeros((n_trees, width))
-    leafval = np.zeros((n_trees, width))
-    t, k = nodes.tree_id.to_numpy(), nodes.node_id.to_numpy()
-    feat[t, k] = nodes.feature.to_numpy()
-    thr[t, k] = nodes.threshold.to_numpy()
-    leafval[t, k] = nodes.depth.to_numpy() + np.array([average_path_length(s) for s in nodes.leaf_size])
-    depth = int(nodes.depth.max())
-    return feat, thr, leafval, depth, average_path_length(float(nodes.sample_size.iloc[0]))
+    feat, left = np.zeros(n_trees * width, dtype=np.int64), np.arange(n_trees * width)
+    thr, leafval = np.full(n_trees * width, np.inf), np.zeros(n_trees * width)
+    root, k, f = nodes.tree_id.to_numpy() * width, nodes.node_id.to_numpy(), nodes.feature.to_numpy()
+    inner = f >= 0
+    feat[(root + k)[inner]] = f[inner]
+    thr[(root + k)[inner]] = nodes.threshold.to_numpy()[inner]
+    left[(root + k)[inner]] = (root + 2 * k + 1)[inner]
+    leafval[root + k] = nodes.depth.to_numpy() + np.array([average_path_length(s) for s in nodes.leaf_size])
+    return np.arange(n_trees) * width, feat, thr, left, leafval, int(nodes.depth.max()), average_path_length(float(nodes.sample_size.iloc[0]))
 
 
 def isolation_scores(df: DataFrame, forest: DataFrame | None, *, id_col: str = "transaction_id") -> DataFrame:
@@ -138,20 +145,16 @@ def isolation_scores(df: DataFrame, forest: DataFrame | None, *, id_col: str = "
     bc = spark.sparkContext.broadcast(_dense_forest(nodes))
 
     def score(*cols: pd.Series) -> pd.Series:
-        feat, thr, leafval, depth, c_psi = bc.value
-        n_trees, width = feat.shape
-        ff, tf, lf = feat.ravel(), thr.ravel(), leafval.ravel()
-        m = len(cols[0])
-        xt = np.concatenate([c.to_numpy(dtype=np.float64) for c in cols])  # feature-major
-        base = (np.arange(n_trees) * width)[:, None]
-        rows = np.arange(m)[None, :]
-        node = np.zeros((n_trees, m), dtype=np.int64)
-        for _ in range(depth):
-            flat = base + node
-            f = ff[flat]
-            step = (xt[np.maximum(f, 0) * m + rows] > tf[flat]).astype(np.int64) + 1
-            node = np.where(f < 0, node, 2 * node + step)
-        mean_path = lf[base + node].mean(axis=0)
+        roots, feat, thr, left, leafval, depth, c_psi = bc.value
+        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
+        mean_path = np.empty(len(x))
+        for start in range(0, len(x), ROWS_AT_ONCE):
+            part = x[start:start + ROWS_AT_ONCE]
+            values, rows = part.ravel(), np.arange(len(part)) * len(cols)
+            at = np.repeat(roots[:, None], len(part), axis=1)
+            for _ in range(depth):
+                at = left.take(at) + (values.take(feat.take(at) + rows) > thr.take(at))
+            mean_path[start:start + len(part)] = leafval.take(at).mean(axis=0)
         return pd.Series(-np.power(2.0, -mean_path / c_psi))
 
     udf = F.pandas_udf(score, "double")
