@@ -1,57 +1,20 @@
-"""Stored intermediate tables and small column helpers shared by the text operators."""
+"""Small column helpers shared by the text operators, and the tables that they store on the way."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import scratch
-from paysift.sources import store
+from paysift.sources.store import Stages
+
+__all__ = ["BLOCK_BYTES", "LAST_ID", "Stages", "block_count", "id_order", "lower_ascii", "plain_words"]
 
 #: Bytes of text that one block of documents holds on average.
 BLOCK_BYTES = 32 << 20
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Where rows without an id stand.
 LAST_ID = (1 << 63) - 1
 
 
-@contextmanager
-def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    """Within this block, a finished write gives its shuffle files back at once."""
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP, before)
-
-
-class Stages:
-    """Parquet tables that one run writes under the shared workspace.
-
-    A written stage cuts the lineage, so a lost executor costs tasks of the
-    current step only.  `drop` removes a stage that later steps no longer read.
-    """
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.base, self.written = spark, scratch(spark, name), {}
-
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.base}/{name}"
-        with shuffle_files_removed(self.spark):
-            df.write.parquet(path)
-        self.written[name] = path
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, *names: str) -> None:
-        for name in names:
-            fs, path, _ = store._fs(self.spark, self.written.pop(name))
-            fs.delete(path, True)
-
-
 def block_count(docs: DataFrame, text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks of about `block_bytes` of text the documents make."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import functions as F
 
 from paysift.operators import cleaning, features
+from paysift.sources import store
 from tests.builders import payments, ts
 
 SENDER_FEATURES = ["transaction_id", "time_since_last", "txn_velocity", "user_avg_amount", "user_std_amount", "amount_zscore"]
@@ -40,3 +48,19 @@ def test_sender_features_sort_rows_once(spark):
     rows = payments(spark, [{"amount": 1.0}, {"amount": 2.0}])
     plan = features.sender_features(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    setting, before = spark.conf.get(name), files()
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    with ThreadPoolExecutor(3) as pool:
+        stored = list(pool.map(lambda i: store.materialize(rows, f"counts{i}"), range(3)))
+    deadline = time.time() + 20
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
+    assert spark.conf.get(name) == setting
+    assert [t.count() for t in stored] == [7, 7, 7]
