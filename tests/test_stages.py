@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators import cleaning, features, neighbours
+from paysift.operators import cleaning, features, neighbours, similarity
 from paysift.session import workspace
 from paysift.sources import store
 from tests.builders import payments, ts
@@ -68,10 +68,10 @@ def test_stored_tables_leave_no_shuffle_files(spark):
 
 
 def test_search_drops_the_queries_that_it_packed(spark):
-    points = spark.createDataFrame([(str(i), [float(i), 0.0]) for i in range(20)], "id string, v array<double>")
-    stored = store.materialize(neighbours.cells(points, "id", "v", 2), "points")
+    points = spark.createDataFrame([(str(i), [float(i)] * similarity.DIM) for i in range(20)], "id string, v array<double>")
+    stored = store.materialize(neighbours.cells(points, "id", "v", similarity.DIM), "points")
     tables = lambda: {os.path.dirname(f) for f in glob.glob(f"{workspace(spark)}/runs/**/_SUCCESS", recursive=True)}
     before = tables()
-    found = neighbours.nearest(points, "id", "v", stored, 2, 1)
+    found = similarity.nearest_frauds(points, "id", "v", similarity.FraudIndex(cells=stored), 1)
     assert {(r.id, r.near[0].id) for r in found.collect()} == {(str(i), str(i)) for i in range(20)}
     assert len(tables() - before) == 1
