@@ -33,6 +33,13 @@ def test_many_repeated_ids_are_grouped_with_the_same_result(spark, monkeypatch):
     assert cleaning.dedup_transactions(raw).orderBy("transaction_id").collect() == few
 
 
+def test_many_repeated_ids_are_grouped_only_once(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "BROADCAST_IDS", 1)
+    kept = cleaning.kept_transactions(payments(spark, [{"transaction_id": f"T{i % 5}", "timestamp": ts(i)} for i in range(13)]))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 5
+
+
 def test_busy_senders_get_the_same_features_as_others(spark, monkeypatch):
     # a sender with payments in the same hour, the same second and on other days, beside a quiet one
     times = [ts(9), ts(9), ts(9, 30), ts(10), ts(10, 5, day=6), ts(23, 59, 59, day=6), ts(0, day=7)]
